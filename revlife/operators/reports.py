@@ -37,13 +37,14 @@ def histogram(
     counts add up to the number of non-NULL values.
     """
     x = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_x"), split)
-    mn = x.select(F.min("_x")).scalar()
-    mx = x.select(F.max("_x")).scalar()
+    bounds = x.select(F.struct(F.min("_x").alias("mn"), F.max("_x").alias("mx"))).scalar()
+    mn, mx = bounds["mn"], bounds["mx"]
     binned = x.select(equal_width_bin("_x", mn, mx, bins).alias("bin"), split)
     counted = binned.groupBy("bin", split).agg(F.count(F.lit(1)).alias("n"))
-    width = (mx - mn) / F.lit(float(bins))
-    lo = mn + F.col("bin").cast("double") * width
-    return counted.select("bin", lo.alias("lo"), (lo + width).alias("hi"), split, "n")
+    span = mx - mn
+    lo = mn + F.col("bin").cast("double") * span / F.lit(float(bins))
+    hi = lo + span / F.lit(float(bins))
+    return counted.select("bin", lo.alias("lo"), hi.alias("hi"), split, "n")
 
 
 def score_histogram(scores: DataFrame, metric: str = "Sum", bins: int = 20) -> DataFrame:
