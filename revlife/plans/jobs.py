@@ -90,3 +90,18 @@ def stage_revisions(revision_rows: DataFrame, url: str, table: str, properties:
     """Replace a working table with the flat article revisions and read it back."""
     write_table_jdbc(revision_rows, url, table, properties, mode="overwrite")
     return read_table_jdbc(revision_rows.sparkSession, url, table, properties)
+
+
+def write_score_table(score_rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Store the score table in its stored order as Parquet.
+
+    The global sort range-partitions the rows, so the part files hold
+    consecutive ranges of the order and reading them back in file order
+    gives the stored order.
+    """
+    scores.order_scores(score_rows).write.mode(mode).parquet(path)
+
+
+def write_quarantine(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Store quarantined rows in a table of their own; the scored input is untouched."""
+    rows.write.mode(mode).parquet(path)

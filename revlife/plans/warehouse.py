@@ -44,7 +44,11 @@ def _score_rows(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT_SNAP
 
 
 def score_contributors(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT_SNAPSHOT_S) -> DataFrame:
-    """The flagship: each contributor's total, mean and count of article lifetimes, ordered."""
+    """The flagship: each contributor's total, mean and count of article lifetimes, ordered.
+
+    Every dataset root is read. Store the result with
+    :func:`revlife.plans.jobs.write_score_table`.
+    """
     return scores.order_scores(_score_rows(spark, folder, snapshot_s))
 
 
@@ -111,7 +115,11 @@ def future_revisions(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT
 
 
 def validate_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine rows for article revisions with defects, one per defect."""
+    """Quarantine rows for article revisions with defects, one per defect.
+
+    Store them with :func:`revlife.plans.jobs.write_quarantine`; scoring
+    keeps reading the unchanged page table.
+    """
     pages = stored_pages(spark, folder)
     arts = revisions.explode_revisions(revisions.filter_namespace(pages))
     every = revisions.explode_revisions(pages)
