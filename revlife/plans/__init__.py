@@ -9,6 +9,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """Plain SQL stating what job ``name`` returns, for checking it on another engine."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL text returns the same rows as DuckDB does."""
+"""Every job with a plain SQL statement of its result returns the same rows as DuckDB does."""
 
 import os
 
@@ -20,12 +20,12 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_matches_reference_sql(spark, folder, name):
-    from revlife.plans import reference_sql
+def test_matches_plain_sql(spark, folder, name):
+    from revlife.plans import plain_sql
 
     job = getattr(warehouse, name)
     got = job(spark, folder).collect()
     con = duck(folder)
-    want = con.execute(reference_sql(name)).fetchall()
+    want = con.execute(plain_sql(name)).fetchall()
     problem = diff(got, want)
     assert not problem, f"{name}: {problem}"
