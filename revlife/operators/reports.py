@@ -27,23 +27,36 @@ def score_rug(scores: DataFrame, metric: str = "Avg") -> DataFrame:
     return select_metric(scores, metric).select("value", *SCORE_COLUMNS)
 
 
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Put the columns of a one-row aggregate on every row of ``df``.
+
+    The aggregate is broadcast on a constant key; it has one row whatever
+    the input size. Both sides share their upstream plan, so adaptive
+    execution reuses its shuffles instead of computing it twice.
+    """
+    key = "_one_row"
+    joined = df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
+    return joined.drop(key)
+
+
 def histogram(
     df: DataFrame, value: str, bins: int = 20, split: str = "is_registered"
 ) -> DataFrame:
     """Equal-width histogram of ``value`` with bins shared by both ``split`` groups.
 
-    The minimum and maximum are scalar subqueries evaluated once, so no row
-    moves for them. NULL values are skipped and empty bins are omitted; the
-    counts add up to the number of non-NULL values.
+    The minimum and maximum come from one global aggregate attached to every
+    row. NULL values are skipped and empty bins are omitted; the counts add
+    up to the number of non-NULL values.
     """
     x = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_x"), split)
-    bounds = x.select(F.struct(F.min("_x").alias("mn"), F.max("_x").alias("mx"))).scalar()
-    mn, mx = bounds["mn"], bounds["mx"]
-    binned = x.select(equal_width_bin("_x", mn, mx, bins).alias("bin"), split)
-    counted = binned.groupBy("bin", split).agg(F.count(F.lit(1)).alias("n"))
-    span = mx - mn
-    lo = mn + F.col("bin").cast("double") * span / F.lit(float(bins))
-    hi = lo + span / F.lit(float(bins))
+    bounds = x.agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
+    binned = attach_one_row(x, bounds).select(
+        equal_width_bin("_x", "_mn", "_mx", bins).alias("bin"), split, "_mn", "_mx"
+    )
+    counted = binned.groupBy("bin", split, "_mn", "_mx").agg(F.count(F.lit(1)).alias("n"))
+    mn, mx = F.col("_mn"), F.col("_mx")
+    lo = mn + F.col("bin").cast("double") * (mx - mn) / F.lit(float(bins))
+    hi = lo + (mx - mn) / F.lit(float(bins))
     return counted.select("bin", lo.alias("lo"), hi.alias("hi"), split, "n")
 
 
@@ -134,14 +147,14 @@ def flag_bad_actors(
     """
     eligible = F.col("score_count") >= F.lit(min_count)
     if max_avg_seconds is None:
-        threshold = (
-            scores.where(eligible & F.col("score_avg").isNotNull())
-            .select(F.percentile_approx("score_avg", quantile, 10000).cast("double"))
-            .scalar()
+        cut = scores.where(eligible & F.col("score_avg").isNotNull()).agg(
+            F.percentile_approx("score_avg", quantile, 10000).cast("double").alias("threshold_avg")
         )
+        with_cut = attach_one_row(scores, cut)
     else:
-        threshold = F.lit(float(max_avg_seconds))
-    return scores.select(
+        with_cut = scores.withColumn("threshold_avg", F.lit(float(max_avg_seconds)))
+    threshold = F.col("threshold_avg")
+    return with_cut.select(
         *SCORE_COLUMNS,
         threshold.alias("threshold_avg"),
         F.coalesce(eligible & (F.col("score_avg") <= threshold), F.lit(False)).alias(

@@ -36,8 +36,9 @@ def _chunk_bounds(df: DataFrame, group: list[str], max_group_rows: int) -> DataF
     """Chunk boundaries of the pages holding more than ``max_group_rows`` rows.
 
     One partial aggregation per page counts the rows and keeps a hash-chosen
-    sample of order keys (about ``SAMPLES_PER_CHUNK`` per chunk), so the
-    choice is the same however the input is partitioned. Every
+    set of order keys (about ``SAMPLES_PER_CHUNK`` per chunk), so the choice
+    is the same however the input is partitioned, and copies of one key are
+    kept once. Every
     ``SAMPLES_PER_CHUNK``-th sampled key of a hot page starts a chunk. The
     result has at most (rows / max_group_rows) keys in all, which bounds
     what is broadcast.
@@ -50,7 +51,7 @@ def _chunk_bounds(df: DataFrame, group: list[str], max_group_rows: int) -> DataF
     ) < F.lit(threshold)
     stats = df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.collect_list(F.when(sampled, _order_key())).alias("_sample"),
+        F.collect_set(F.when(sampled, F.col("_k"))).alias("_sample"),
     )
     every = SAMPLES_PER_CHUNK
     return stats.where(F.col("_n") > max_group_rows).select(
@@ -61,6 +62,51 @@ def _chunk_bounds(df: DataFrame, group: list[str], max_group_rows: int) -> DataF
     )
 
 
+def _hot_copy_keys(df: DataFrame, group: list[str], max_group_rows: int) -> DataFrame:
+    """Order keys shared by so many rows that they could fill a window task.
+
+    Rows with the same page and order key tie, and copies of one revision
+    tie exactly, so no chunk boundary can separate them. A positional sample
+    of about ``SAMPLES_PER_CHUNK`` rows per ``max_group_rows`` finds keys
+    holding roughly half that many rows or more; there are at most
+    2 * rows / max_group_rows of them, which bounds the broadcast.
+    """
+    frac = min(1.0, SAMPLES_PER_CHUNK / float(max_group_rows))
+    sampled = df.where(F.rand(29) < F.lit(frac)).groupBy(*group, "_k").agg(F.count(F.lit(1)).alias("_hits"))
+    return sampled.where(F.col("_hits") >= SAMPLES_PER_CHUNK // 2).select(
+        *group, "_k", F.lit(True).alias("_hot_copy")
+    )
+
+
+def _collapse_copies(df: DataFrame, group: list[str], max_group_rows: int) -> DataFrame:
+    """Rows with a ``_copies`` count: hot copy groups collapsed, others as they are.
+
+    The probe for hot keys runs once and its small result is cached. When it
+    finds none, the rows pass through untouched with one copy each, so the
+    usual plan has no extra branch. Otherwise the hot rows are collapsed by
+    a group-by over all their columns, whose partial aggregation merges
+    copies before anything is shuffled.
+    """
+    keyed = df.withColumn("_k", _order_key())
+    hot_keys = _hot_copy_keys(keyed, group, max_group_rows).cache()
+    if hot_keys.limit(1).count() == 0:
+        hot_keys.unpersist()
+        return keyed.withColumn("_copies", F.lit(1).cast("long"))
+    flagged = keyed.join(F.broadcast(hot_keys), [*group, "_k"], "left")
+    cols = list(keyed.columns)
+    cold = flagged.where(F.col("_hot_copy").isNull()).select(*cols, F.lit(1).cast("long").alias("_copies"))
+    hot = (
+        flagged.where(F.col("_hot_copy").isNotNull())
+        .groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    return cold.unionByName(hot)
+
+
+# Copies of one collapsed row are generated this many at a time.
+_EXPAND_PIECE = 100_000
+
+
 def match_successor(
     revisions: DataFrame,
     group: str | list[str] = "page_id",
@@ -79,13 +125,21 @@ def match_successor(
     order keys, each chunk is its own window partition, and a chunk's last
     revision takes its end from the next chunk's first key, which is known
     exactly because every boundary is the key of a real revision.
+
+    Rows tied on the whole order key cannot be cut apart, so a very large
+    tie group (many copies of one revision) is collapsed to one row with a
+    copy count before the window and expanded after it: all copies but the
+    last end at their own start, and the last ends at the next key.
     """
     limit = max_group_rows or DEFAULT_MAX_GROUP_ROWS
     group = [group] if isinstance(group, str) else list(group)
-    bounds = _chunk_bounds(revisions, group, limit)
-    key = _order_key()
+    work = _collapse_copies(revisions, group, limit)
+    # Bounds come from the rows as given: collapsing only lowers counts, and
+    # every sampled key is still the key of a row that reaches the window.
+    bounds = _chunk_bounds(revisions.withColumn("_k", _order_key()), group, limit)
+    key = F.col("_k")
     chunked = (
-        revisions.join(F.broadcast(bounds), group, "left")
+        work.join(F.broadcast(bounds), group, "left")
         .withColumn(
             "_chunk",
             F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
@@ -93,18 +147,8 @@ def match_successor(
             ),
         )
         .withColumn(
-            "_chunk_next_s",
-            F.when(
-                F.col("_chunk") < F.size("_bounds"),
-                F.element_at("_bounds", F.col("_chunk") + 1)["s"],
-            ),
-        )
-        .withColumn(
-            "_chunk_next_r",
-            F.when(
-                F.col("_chunk") < F.size("_bounds"),
-                F.element_at("_bounds", F.col("_chunk") + 1)["r"],
-            ),
+            "_chunk_next",
+            F.when(F.col("_chunk") < F.size("_bounds"), F.element_at("_bounds", F.col("_chunk") + 1)),
         )
         .drop("_bounds")
     )
@@ -114,18 +158,35 @@ def match_successor(
     nxt = chunked.withColumn("_next_s", F.lead("start_s").over(w)).withColumn(
         "_is_last", F.lead(F.lit(True)).over(w).isNull()
     )
-    end_s = F.when(
-        F.col("_is_last"),
-        F.when(F.col("_chunk_next_s") != F.lit(_LONG_MIN), F.col("_chunk_next_s")),
-    ).otherwise(F.col("_next_s"))
-    out = nxt.withColumn("end_s", end_s)
     if with_next_id:
-        next_id = F.when(
-            F.col("_is_last"),
-            F.when(F.col("_chunk_next_r") != F.lit(_LONG_MIN), F.col("_chunk_next_r")),
-        ).otherwise(F.lead("revision_id").over(w))
-        out = out.withColumn("next_id", next_id)
-    return out.drop("_chunk", "_chunk_next_s", "_chunk_next_r", "_next_s", "_is_last")
+        nxt = nxt.withColumn("_next_r", F.lead("revision_id").over(w))
+
+    def _from_bound(field: str) -> Column:
+        v = F.col("_chunk_next")[field]
+        return F.when(v != F.lit(_LONG_MIN), v)
+
+    last_end = F.when(F.col("_is_last"), _from_bound("s")).otherwise(F.col("_next_s"))
+    # Copy j of a row with c copies: every copy but the last is followed by
+    # another copy of itself. Copies are generated in bounded pieces.
+    piece = F.explode(
+        F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / F.lit(_EXPAND_PIECE)).cast("long"))
+    )
+    expanded = nxt.withColumn("_piece", piece).withColumn(
+        "_j",
+        F.explode(
+            F.sequence(
+                F.col("_piece") * _EXPAND_PIECE,
+                F.least(F.col("_copies"), (F.col("_piece") + 1) * _EXPAND_PIECE) - 1,
+            )
+        ),
+    )
+    is_final_copy = F.col("_j") == F.col("_copies") - 1
+    out = expanded.withColumn("end_s", F.when(is_final_copy, last_end).otherwise(F.col("start_s")))
+    if with_next_id:
+        last_next = F.when(F.col("_is_last"), _from_bound("r")).otherwise(F.col("_next_r"))
+        out = out.withColumn("next_id", F.when(is_final_copy, last_next).otherwise(F.col("revision_id")))
+    helpers = ["_k", "_copies", "_chunk", "_chunk_next", "_next_s", "_next_r", "_is_last", "_piece", "_j"]
+    return out.drop(*[h for h in helpers if h in out.columns])
 
 
 def match_successor_by_parent(revisions: DataFrame, how: str = "inner") -> DataFrame:

@@ -34,7 +34,7 @@ def test_chunked_hot_pages_match_single_window(arts):
 
 
 def test_chunking_really_splits_hot_pages(arts):
-    bounds = successors._chunk_bounds(arts, ["page_id"], 50)
+    bounds = successors._chunk_bounds(arts.withColumn("_k", successors._order_key()), ["page_id"], 50)
     assert bounds.where(F.size("_bounds") > 1).count() > 0
 
 
@@ -144,3 +144,27 @@ def test_flag_bad_actors_marks_short_lived(spark, folder):
     flagged = warehouse.flag_bad_actors(spark, folder)
     rows = flagged.where(F.col("is_bad_actor")).collect()
     assert rows and all(r.score_count >= 3 and r.score_avg <= r.threshold_avg for r in rows)
+
+
+def _plain_successor(df):
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("page_id").orderBy(F.col("start_s").asc_nulls_first(), F.col("revision_id").asc_nulls_first())
+    return df.withColumn("end_s", F.lead("start_s").over(w)).withColumn("next_id", F.lead("revision_id").over(w))
+
+
+def test_hot_copy_group_is_collapsed_and_restored(spark):
+    # One revision stored 3,000 times on a page of otherwise ordinary rows,
+    # plus a tie group with a NULL start; names are made up for the test.
+    rows = [(1, 100 + i, 1000 + 10 * i, "u%d" % (i % 7), None) for i in range(200)]
+    rows += [(1, 5000, 1500, "hot", None)] * 3000
+    rows += [(2, 7, None, "n", "198.51.100.9")] * 40 + [(2, 8, 5, "m", None)]
+    df = spark.createDataFrame(rows, "page_id long, revision_id long, start_s long, username string, ip string")
+    got = successors.match_successor(df, max_group_rows=100, with_next_id=True)
+    want = _plain_successor(df)
+    cols = ["page_id", "revision_id", "start_s", "username", "ip", "end_s", "next_id"]
+    assert got.count() == df.count()
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+    hot = successors._hot_copy_keys(df.withColumn("_k", successors._order_key()), ["page_id"], 100)
+    assert hot.count() >= 1
