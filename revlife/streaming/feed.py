@@ -263,3 +263,65 @@ def read_scores(spark: SparkSession, out: str) -> DataFrame:
         "score_count",
         "is_registered",
     )
+
+
+SEEN_DDL = "revision_id BIGINT, batch_id BIGINT"
+QUARANTINE_DDL = "revision_id BIGINT, arrived_at TIMESTAMP, reason STRING, batch_id BIGINT"
+
+
+def quarantine_feed(
+    feed: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Set feed rows aside as they stream in: redeliveries and unusable rows.
+
+    Within a micro-batch the kept copy of a revision is the minimum of
+    (arrival, scan position), an aggregate rather than a window. A revision
+    already seen in an earlier batch has every row of this batch redelivered;
+    seen revision ids are kept in a side table written with each batch, and
+    the batch's ids are broadcast against it, so it is scanned but never
+    shuffled. Rows without a time or a contributor are flagged as they are.
+    """
+    spark = feed.sparkSession
+    seen_path = f"{out.rstrip('/')}_seen"
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_row", F.monotonically_increasing_id()).cache()
+        ids = rows.select("revision_id").distinct()
+        seen = read_batches_or_empty(spark, seen_path, SEEN_DDL).where(F.col("batch_id") < batch_id)
+        earlier = seen.select("revision_id").join(F.broadcast(ids), "revision_id", "left_semi").distinct()
+        kept = (
+            rows.join(earlier, "revision_id", "left_anti")
+            .groupBy("revision_id")
+            .agg(F.min(F.struct("arrived_at", "_row"))["_row"].alias("_kept_row"))
+        )
+        marked = rows.join(kept, "revision_id", "left")
+        redelivered = marked.where(
+            F.col("_kept_row").isNull() | (F.col("_row") != F.col("_kept_row"))
+        ).select("revision_id", "arrived_at", F.lit("redelivered").alias("reason"))
+        unusable = rows.select(
+            "revision_id",
+            "arrived_at",
+            F.explode(
+                F.array_compact(
+                    F.array(
+                        F.when(F.col("ts").isNull(), F.lit("no_timestamp")),
+                        F.when(
+                            (F.col("username").isNull() | (F.length("username") == 0)) & F.col("ip").isNull(),
+                            F.lit("no_contributor"),
+                        ),
+                    )
+                )
+            ).alias("reason"),
+        )
+        write_batch(redelivered.unionByName(unusable), batch_id, out)
+        write_batch(kept.select("revision_id"), batch_id, seen_path)
+        rows.unpersist()
+
+    return _start(feed, checkpoint, commit, "append", available_now)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE_DDL).parquet(out).drop("batch_id")

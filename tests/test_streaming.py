@@ -112,3 +112,20 @@ def test_dump_files_are_ingested_once(spark, workdir):
     assert pages.count() == 13
     per_file = {r.source_file: (r.n, r.n_incomplete) for r in spark.read.parquet(counts).collect()}
     assert per_file == {"one.xml": (7, 0), "two.xml": (6, 1)}
+
+
+def test_quarantine_stream_matches_batch_rules(spark, workdir):
+    from revlife.operators.quality import feed_quarantine
+
+    source, out, ckpt = (os.path.join(workdir, n) for n in ("src", "quarantine", "ckpt"))
+    _write_slices(spark, source, SLICES[:2])
+    feeds.quarantine_feed(feeds.read_feed_stream(spark, source), out, ckpt).awaitTermination()
+    _write_slices(spark, source, SLICES[2:])
+    feeds.quarantine_feed(feeds.read_feed_stream(spark, source), out, ckpt).awaitTermination()
+    got = feeds.read_quarantine(spark, out)
+    want = feed_quarantine(spark.read.schema(FEED_SCHEMA).parquet(source))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    reasons = sorted((r.revision_id, r.reason) for r in got.collect())
+    assert reasons == [
+        (2, "redelivered"), (2, "redelivered"), (4, "redelivered"), (5, "no_contributor"), (5, "no_timestamp"),
+    ]
