@@ -175,31 +175,45 @@ def read_page_latest(spark: SparkSession, out: str) -> DataFrame:
     return latest_versions(spark.read.parquet(out), ["page_id"])
 
 
-def feed_lifetimes(revisions: DataFrame, snapshot_s: int = FEED_SNAPSHOT_S) -> DataFrame:
-    """Lifetimes of article revisions of the feed (namespace 0)."""
-    arts = revisions.where(F.col("ns") == 0).select(
+def _feed_scoring_rows(revisions: DataFrame) -> DataFrame:
+    return revisions.where(F.col("ns") == 0).select(
         "revision_id",
         "page_id",
         contributor_name("username", "ip").alias("contributor"),
         is_registered("username").alias("is_registered"),
         epoch_seconds("ts").alias("start_s"),
     )
-    return match_successor(arts).withColumn("live_seconds", live_seconds("start_s", "end_s", snapshot_s))
 
 
+def feed_lifetimes(revisions: DataFrame, snapshot_s: int = FEED_SNAPSHOT_S) -> DataFrame:
+    """Lifetimes of article revisions of the feed (namespace 0), as a batch."""
+    return match_successor(_feed_scoring_rows(revisions)).withColumn(
+        "live_seconds", live_seconds("start_s", "end_s", snapshot_s)
+    )
+
+
+PROCESSED_DDL = (
+    "revision_id BIGINT, page_id BIGINT, contributor STRING, is_registered BOOLEAN, "
+    "start_s BIGINT, batch_id BIGINT"
+)
 LIFETIME_DDL = (
     "revision_id BIGINT, page_id BIGINT, contributor STRING, is_registered BOOLEAN, "
     "start_s BIGINT, end_s BIGINT, live_seconds BIGINT, batch_id BIGINT"
 )
-CONTRIBUTION_DDL = (
-    "page_id BIGINT, contributor STRING, is_registered BOOLEAN, "
-    "part_sum BIGINT, part_count BIGINT, batch_id BIGINT"
-)
+DELTA_DDL = "contributor STRING, is_registered BOOLEAN, d_sum BIGINT, d_count BIGINT, batch_id BIGINT"
+
+_LONG_MIN = -(2**63)
+
+
+def _order_key() -> F.Column:
+    return F.struct(
+        F.coalesce(F.col("start_s"), F.lit(_LONG_MIN)).alias("s"),
+        F.coalesce(F.col("revision_id"), F.lit(_LONG_MIN)).alias("r"),
+    )
 
 
 def maintain_lifetimes(
     revisions: DataFrame,
-    landed_target: str,
     out: str,
     checkpoint: str,
     snapshot_s: int = FEED_SNAPSHOT_S,
@@ -207,29 +221,56 @@ def maintain_lifetimes(
 ) -> StreamingQuery:
     """Keep every article revision's lifetime current as successors arrive.
 
-    A new revision changes its own lifetime and its predecessor's, both on
-    its page. Each batch recomputes the lifetimes of the pages it touched
-    from the landed table and upserts them by revision id. It also upserts
-    each touched page's per-contributor lifetime totals, from which
-    contributor scores are an aggregation away.
+    A new revision changes its own lifetime and its predecessor's. For each
+    page a micro-batch touches, only the tail from the predecessor of its
+    earliest new revision onward is recomputed: the old lifetimes of that
+    tail come from a window over the revisions processed before, the new
+    ones from a window that includes the new revisions. New lifetimes are
+    upserted by revision id, and the differences (new minus old) are
+    appended per contributor, so scores are a sum of differences. Late rows
+    touch only the recent tail of a page, never its whole history.
     """
     spark = revisions.sparkSession
-    contributions = f"{out.rstrip('/')}_contributions"
+    processed_path = f"{out.rstrip('/')}_processed"
+    deltas_path = f"{out.rstrip('/')}_deltas"
+
+    def lifetimes_of(rows: DataFrame) -> DataFrame:
+        return match_successor(rows).withColumn("live_seconds", live_seconds("start_s", "end_s", snapshot_s))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where(F.col("ns") == 0).select("page_id").distinct()
-        landed = spark.read.schema(LANDED_DDL).parquet(landed_target)
-        pages = landed.join(touched, "page_id", "left_semi")
-        lifetimes = feed_lifetimes(pages, snapshot_s).select(
+        new = _feed_scoring_rows(batch).cache()
+        firsts = new.groupBy("page_id").agg(F.min(_order_key()).alias("_k_min"))
+        before = read_batches_or_empty(spark, processed_path, PROCESSED_DDL).where(
+            F.col("batch_id") < batch_id
+        ).drop("batch_id")
+        touched = before.join(F.broadcast(firsts), "page_id").withColumn("_k", _order_key())
+        preds = (
+            touched.where(F.col("_k") < F.col("_k_min"))
+            .groupBy("page_id")
+            .agg(F.max("_k").alias("_k_pred"))
+        )
+        tail = (
+            touched.join(F.broadcast(preds), "page_id", "left")
+            .where(F.col("_k") >= F.coalesce(F.col("_k_pred"), F.col("_k_min")))
+            .select("revision_id", "page_id", "contributor", "is_registered", "start_s")
+            .cache()
+        )
+        old = lifetimes_of(tail)
+        current = lifetimes_of(tail.unionByName(new)).select(
             "revision_id", "page_id", "contributor", "is_registered", "start_s", "end_s", "live_seconds"
-        ).cache()
-        write_batch(lifetimes, batch_id, out)
-        parts = lifetimes.groupBy("page_id", "contributor", "is_registered").agg(
-            F.sum("live_seconds").cast("long").alias("part_sum"),
-            F.count("live_seconds").alias("part_count"),
         )
-        write_batch(parts, batch_id, contributions)
-        lifetimes.unpersist()
+        write_batch(current, batch_id, out)
+        signed = current.select(
+            "contributor", "is_registered", "live_seconds", F.lit(1).alias("_sign")
+        ).unionByName(old.select("contributor", "is_registered", "live_seconds", F.lit(-1).alias("_sign")))
+        deltas = signed.groupBy("contributor", "is_registered").agg(
+            F.sum(F.col("live_seconds") * F.col("_sign")).cast("long").alias("d_sum"),
+            F.sum(F.when(F.col("live_seconds").isNotNull(), F.col("_sign")).otherwise(0)).cast("long").alias("d_count"),
+        )
+        write_batch(deltas, batch_id, deltas_path)
+        write_batch(new, batch_id, processed_path)
+        tail.unpersist()
+        new.unpersist()
 
     return _start(revisions, checkpoint, commit, "append", available_now)
 
@@ -239,26 +280,23 @@ def read_lifetimes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
-    """Contributor scores from the latest per-page contributions.
+    """Contributor scores as the sum of all lifetime differences written so far.
 
     Names pool both flags, and each name gets one row per flag it was used
     with, as in batch scoring.
     """
-    parts = latest_versions(
-        spark.read.schema(CONTRIBUTION_DDL).parquet(f"{out.rstrip('/')}_contributions"),
-        ["page_id", "contributor", "is_registered"],
-    )
-    pooled = parts.groupBy("contributor").agg(
-        F.sum("part_sum").cast("long").alias("score_sum"),
-        F.sum("part_count").cast("long").alias("score_count"),
+    deltas = spark.read.schema(DELTA_DDL).parquet(f"{out.rstrip('/')}_deltas")
+    pooled = deltas.groupBy("contributor").agg(
+        F.sum("d_sum").cast("long").alias("score_sum"),
+        F.sum("d_count").cast("long").alias("score_count"),
     )
-    flags = parts.select("contributor", "is_registered").distinct()
+    flags = deltas.select("contributor", "is_registered").distinct()
     joined = flags.join(pooled, flags["contributor"].eqNullSafe(pooled["contributor"])).select(
         flags["contributor"], "score_sum", "score_count", "is_registered"
     )
     return joined.select(
         "contributor",
-        "score_sum",
+        F.when(F.col("score_count") > 0, F.col("score_sum")).alias("score_sum"),
         (F.col("score_sum").cast("double") / F.nullif(F.col("score_count"), F.lit(0))).alias("score_avg"),
         "score_count",
         "is_registered",

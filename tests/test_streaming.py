@@ -66,7 +66,7 @@ def test_downstream_jobs_follow_late_rows(spark, workdir):
 
     lifetimes_out = os.path.join(workdir, "lifetimes")
     feeds.maintain_lifetimes(
-        feeds.landed_stream(spark, target, 1), target, lifetimes_out, os.path.join(workdir, "c2")
+        feeds.landed_stream(spark, target, 1), lifetimes_out, os.path.join(workdir, "c2")
     ).awaitTermination()
     life = {r.revision_id: r for r in feeds.read_lifetimes(spark, lifetimes_out).collect()}
     start = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
@@ -83,7 +83,12 @@ def test_downstream_jobs_follow_late_rows(spark, workdir):
     got = feeds.read_lifetimes(spark, lifetimes_out).select("revision_id", "end_s", "live_seconds")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
-    scores = {(r.contributor, r.is_registered): r for r in feeds.read_scores(spark, lifetimes_out).collect()}
+    from revlife.operators.scores import contributor_scores
+
+    batch_scores = contributor_scores(batch)
+    streamed = feeds.read_scores(spark, lifetimes_out)
+    assert streamed.exceptAll(batch_scores).count() == 0 and batch_scores.exceptAll(streamed).count() == 0
+    scores = {(r.contributor, r.is_registered): r for r in streamed.collect()}
     assert scores[("Ann", True)].score_count == 2
     assert scores[(None, False)].score_count == 0 and scores[(None, False)].score_avg is None
 
