@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from revlife.operators import reports, revisions, scores, successors
 from revlife.sources import dumps
