@@ -289,43 +289,49 @@ def dump_revisions_flat(spark: SparkSession, paths: str | Sequence[str]) -> Data
     """Flat revision rows of complete pages, read without ever holding a page.
 
     Records are cut at ``<revision>`` and parsed at once without text, so
-    only narrow rows move. A revision belongs to the last page opened before
-    it in file order: an exclusive running count of opened pages, taken
-    within each split and offset by the counts of earlier splits. Page
-    headers and completeness are aggregated per (file, page number) and
-    joined back; adaptive execution splits the join of a very long page.
+    only narrow rows move. In file order, a revision belongs to the page
+    whose header was opened last before it, and that page is complete when
+    the next page event after it is a closing tag rather than a new page or
+    the end of the file. One window per split carries headers forward and
+    events backward; a one-row-per-split table carries them across split
+    boundaries. No join on pages is needed, so a page of any length costs
+    only its own rows.
     """
     recs = _revision_fragments(spark, paths)
-    in_split = Window.partitionBy("_file", "_split").orderBy("_pos").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    counted = recs.withColumn("_opened_before", F.coalesce(F.sum("_n_open").over(in_split), F.lit(0)))
-    # Totals come from the windowed rows, which are already clustered by
-    # split, so the dump is not read a second time.
-    split_totals = counted.groupBy("_file", "_split").agg(F.sum("_n_open").alias("_split_open"))
-    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = split_totals.select(
-        "_file", "_split",
-        F.coalesce(F.sum("_split_open").over(earlier), F.lit(0)).cast("long").alias("_offset"),
-    )
-    placed = counted.join(offsets, ["_file", "_split"]).withColumn(
-        "_page_no", F.col("_offset") + F.col("_opened_before")
+    event = F.when(F.col("_closes"), F.lit(True)).when(F.col("_n_open") > 0, F.lit(False))
+    recs = recs.withColumn("_event", event)
+    per_split = recs.groupBy("_file", "_split").agg(
+        F.max(F.when(F.col("_header").isNotNull(), F.struct("_pos", "_header")))["_header"].alias("_split_header"),
+        F.min(F.when(F.col("_event").isNotNull(), F.struct("_pos", "_event")))["_event"].alias("_split_event"),
     )
-    headers = placed.where(F.col("_header").isNotNull()).select(
-        "_file", (F.col("_page_no") + F.col("_n_open")).alias("_page_no"), "_header"
+    before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("_file").orderBy("_split").rowsBetween(1, Window.unboundedFollowing)
+    splits = per_split.select(
+        "_file",
+        "_split",
+        F.last("_split_header", ignorenulls=True).over(before).alias("_carried_header"),
+        F.first("_split_event", ignorenulls=True).over(after).alias("_carried_event"),
     )
-    closes = placed.where(F.col("_has_rev")).groupBy("_file", "_page_no").agg(
-        F.max(F.col("_closes").cast("int")).alias("_complete")
-    )
-    pages = headers.join(closes.where(F.col("_complete") == 1), ["_file", "_page_no"])
-    revs = placed.where(F.col("_has_rev")).select("_file", "_page_no", "rev")
-    joined = revs.join(pages, ["_file", "_page_no"])
-    return joined.select(
-        F.col("_header")["id"].alias("page_id"),
-        F.col("_header")["title"].alias("title"),
-        F.col("_header")["ns"].alias("ns"),
+    in_split = Window.partitionBy("_file", "_split").orderBy("_pos")
+    placed = recs.select(
+        "_file",
+        "_split",
+        "_has_rev",
+        "rev",
+        F.last("_header", ignorenulls=True)
+        .over(in_split.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_header_before"),
+        F.first("_event", ignorenulls=True)
+        .over(in_split.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        .alias("_event_after"),
+    ).where(F.col("_has_rev"))
+    joined = _join_split_table(placed, splits)
+    header = F.coalesce(F.col("_header_before"), F.col("_carried_header"))
+    complete = F.coalesce(F.col("_event_after"), F.col("_carried_event"), F.lit(False))
+    return joined.where(complete & header.isNotNull()).select(
+        header["id"].alias("page_id"),
+        header["title"].alias("title"),
+        header["ns"].alias("ns"),
         F.col("rev")["id"].alias("revision_id"),
         F.col("rev")["parentid"].alias("parent_id"),
         F.col("rev")["timestamp"].alias("ts"),
