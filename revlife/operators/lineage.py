@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlife.operators.successors import match_successor
-from revlife.session import checkpoint_root
+from revlife.session import checkpoint_root, materialize
 
 
 def revision_nodes(revisions: DataFrame) -> DataFrame:
@@ -40,10 +40,11 @@ def successor_mismatches(revisions: DataFrame, max_group_rows: int | None = None
     revision with children but no successor, or whose successor is not a
     child, is where time order and parent links disagree.
     """
-    distinct = (
+    distinct = materialize(
         revisions.where(F.col("revision_id").isNotNull())
         .select("page_id", "revision_id", "parent_id", "start_s")
-        .distinct()
+        .distinct(),
+        "distinct-links",
     )
     timed = match_successor(distinct, max_group_rows=max_group_rows, with_next_id=True)
     children = (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlife.functions import equal_width_bin
+from revlife.session import materialize
 from revlife.operators.scores import metric_column
 from revlife.schemas import DISPLAY_NAMES, SCORE_COLUMNS
 
@@ -44,11 +45,15 @@ def histogram(
 ) -> DataFrame:
     """Equal-width histogram of ``value`` with bins shared by both ``split`` groups.
 
-    The minimum and maximum come from one global aggregate attached to every
-    row. NULL values are skipped and empty bins are omitted; the counts add
+    The values are written once (two narrow columns) and read by both the
+    global minimum and maximum and the binning, so the input is computed
+    once. NULL values are skipped and empty bins are omitted; the counts add
     up to the number of non-NULL values.
     """
-    x = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_x"), split)
+    x = materialize(
+        df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_x"), split),
+        "histogram-values",
+    )
     bounds = x.agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
     binned = attach_one_row(x, bounds).select(
         equal_width_bin("_x", "_mn", "_mx", bins).alias("bin"), split, "_mn", "_mx"
@@ -147,6 +152,7 @@ def flag_bad_actors(
     """
     eligible = F.col("score_count") >= F.lit(min_count)
     if max_avg_seconds is None:
+        scores = materialize(scores.select(*SCORE_COLUMNS), "scores")
         cut = scores.where(eligible & F.col("score_avg").isNotNull()).agg(
             F.percentile_approx("score_avg", quantile, 10000).cast("double").alias("threshold_avg")
         )

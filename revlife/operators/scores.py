@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlife.schemas import SCORE_COLUMNS
+from revlife.session import materialize
 
 # Score columns a ranking or chart may use, by display name and by column.
 METRICS = {
@@ -79,10 +80,13 @@ def contributor_scores(
 def annotate_scores(lifetimes: DataFrame) -> DataFrame:
     """Put the contributor's pooled sum, mean and count on each revision.
 
-    Scores are aggregated once per name and joined back on the name, which
-    is a null-safe equality so the NULL contributor gets its scores too.
-    Adaptive execution splits the join partition of a prolific contributor.
+    The lifetimes are written once and read twice: scores are aggregated per
+    name (partial aggregation, so a prolific contributor sends one row per
+    task) and joined back on the name with a null-safe equality, so the
+    NULL contributor gets its scores too. Adaptive execution splits the join
+    partition of a prolific contributor.
     """
+    lifetimes = materialize(lifetimes, "lifetimes")
     scores = lifetimes.groupBy("contributor").agg(*_score_aggregates())
     s = scores.withColumnRenamed("contributor", "_s_contributor")
     joined = lifetimes.join(s, lifetimes["contributor"].eqNullSafe(s["_s_contributor"]), "left")

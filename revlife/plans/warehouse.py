@@ -17,6 +17,7 @@ from revlife.operators.successors import match_successor
 from revlife.operators.successors import match_successor_by_parent as parent_pairs
 from revlife.operators.successors import parent_lifetimes as parent_lifetime_rows
 from revlife.schemas import DEFAULT_SNAPSHOT_S, FEED_SCHEMA
+from revlife.session import materialize
 from revlife.sources.pages import read_pages
 
 ROOT_FIELD = T.StructField("root", T.StringType(), True)
@@ -64,7 +65,10 @@ def flat_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def annotated_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Each article revision with its contributor's pooled scores."""
-    return scores.annotate_scores(_lifetimes(spark, folder)).select(
+    lifetimes = _lifetimes(spark, folder).select(
+        "page_id", "revision_id", "contributor", "is_registered", "live_seconds"
+    )
+    return scores.annotate_scores(lifetimes).select(
         "page_id", "revision_id", "contributor", "is_registered", "live_seconds",
         "score_sum", "score_avg", "score_count",
     )
@@ -78,7 +82,10 @@ def contributor_scores_split(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores after dropping revisions stored more than once across datasets."""
     flat = revisions.explode_revisions(revisions.filter_namespace(stored_pages(spark, folder)))
-    once = flat.select("page_id", "revision_id", "parent_id", "ts", "username", "ip").distinct()
+    once = materialize(
+        flat.select("page_id", "revision_id", "parent_id", "ts", "username", "ip").distinct(),
+        "distinct-revisions",
+    )
     lifetimes = revisions.revision_lifetimes(revisions.with_scoring_columns(once))
     return scores.contributor_scores(lifetimes)
 

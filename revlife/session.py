@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "revlife", **conf) -> SparkSession:
@@ -52,3 +52,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run's written tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the checkpoint root.
+
+    Jobs that read an expensive intermediate twice (a value and its range,
+    rows and their per-group totals) read this copy instead of computing it
+    again; the copy also cuts the lineage, so a lost executor never forces a
+    recomputation from the raw tables. Column pruning still applies to the
+    read-back.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
