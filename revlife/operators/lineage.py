@@ -69,9 +69,9 @@ def revision_lineage(revisions: DataFrame, max_rounds: int = 64) -> DataFrame:
     (the smallest, if copies disagree). A root has no parent or a parent
     that names no revision of the page. Pointer jumping doubles the distance
     each link covers per round, so a chain of length L resolves in about
-    log2(L) rounds; each round is a join whose result is checkpointed to cut
-    the lineage. When a round resolves nothing, the revisions left lead into
-    a cycle and get NULL root and depth.
+    log2(L) jumps; each jump is a join, and every second result is
+    checkpointed to cut the lineage. When a round resolves nothing, the
+    revisions left lead into a cycle and get NULL root and depth.
     """
     spark = revisions.sparkSession
     checkpoint_root(spark)
@@ -106,7 +106,9 @@ def revision_lineage(revisions: DataFrame, max_rounds: int = 64) -> DataFrame:
     for _ in range(max_rounds):
         if open_count == 0:
             break
-        state = _jump(state, first=False).checkpoint(eager=True)
+        # Two jumps per checkpoint: each still resolves at least one
+        # revision while chains remain, so the stopping rule holds.
+        state = _jump(_jump(state, first=False), first=False).checkpoint(eager=True)
         remaining = state.where(~F.col("done")).count()
         if remaining == open_count:
             break
