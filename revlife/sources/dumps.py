@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from revlife.functions import parse_dump_time
 from revlife.functions.columns import is_valid_dump_time
+from revlife.operators.joins import join_checked
 
 PAGE_OPEN = "<page>"
 PAGE_CLOSE = "</page>"
@@ -133,10 +134,7 @@ def _join_split_table(big: DataFrame, splits: DataFrame) -> DataFrame:
     input volume divided by the split size; it is counted before it is
     broadcast, and joined by a shuffle beyond the limit.
     """
-    splits = splits.cache()
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        return big.join(F.broadcast(splits), ["_file", "_split"])
-    return big.join(splits, ["_file", "_split"])
+    return join_checked(big, splits, ["_file", "_split"], max_rows=MAX_BROADCAST_SPLITS)
 
 
 def number_pages(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

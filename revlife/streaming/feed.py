@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revlife.functions import contributor_name, epoch_seconds, is_registered, live_seconds
+from revlife.operators.joins import join_checked
 from revlife.operators.successors import match_successor
 from revlife.schemas import FEED_SCHEMA
 from revlife.streaming.tables import latest_versions, read_batches_or_empty, write_batch
@@ -243,14 +244,14 @@ def maintain_lifetimes(
         before = read_batches_or_empty(spark, processed_path, PROCESSED_DDL).where(
             F.col("batch_id") < batch_id
         ).drop("batch_id")
-        touched = before.join(F.broadcast(firsts), "page_id").withColumn("_k", _order_key())
+        touched = join_checked(before, firsts, "page_id").withColumn("_k", _order_key())
         preds = (
             touched.where(F.col("_k") < F.col("_k_min"))
             .groupBy("page_id")
             .agg(F.max("_k").alias("_k_pred"))
         )
         tail = (
-            touched.join(F.broadcast(preds), "page_id", "left")
+            join_checked(touched, preds, "page_id", "left")
             .where(F.col("_k") >= F.coalesce(F.col("_k_pred"), F.col("_k_min")))
             .select("revision_id", "page_id", "contributor", "is_registered", "start_s")
             .cache()
@@ -329,7 +330,7 @@ def quarantine_feed(
         rows = batch.withColumn("_row", F.monotonically_increasing_id()).cache()
         ids = rows.select("revision_id").distinct()
         seen = read_batches_or_empty(spark, seen_path, SEEN_DDL).where(F.col("batch_id") < batch_id)
-        earlier = seen.select("revision_id").join(F.broadcast(ids), "revision_id", "left_semi").distinct()
+        earlier = join_checked(seen.select("revision_id"), ids, "revision_id", "left_semi").distinct()
         kept = (
             rows.join(earlier, "revision_id", "left_anti")
             .groupBy("revision_id")
