@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlife.functions import contributor_name, epoch_seconds, is_registered, live_seconds
+from revlife.functions import contributor_name, is_registered, live_seconds
+from revlife.functions import epoch_seconds as epoch_seconds_of
 from revlife.operators.successors import match_successor
 from revlife.schemas import DEFAULT_SNAPSHOT_S
 
@@ -50,13 +51,24 @@ def flatten_revisions(pages: DataFrame) -> DataFrame:
     return explode_revisions(pages)
 
 
+def flag_registered(revisions: DataFrame) -> DataFrame:
+    """Add ``is_registered``: the username has non-zero length (NULL gives False)."""
+    return revisions.withColumn("is_registered", is_registered("username"))
+
+
+def resolve_contributor(revisions: DataFrame) -> DataFrame:
+    """Add ``contributor``: the username if non-empty, else the IP, else NULL."""
+    return revisions.withColumn("contributor", contributor_name("username", "ip"))
+
+
+def epoch_seconds(revisions: DataFrame) -> DataFrame:
+    """Add ``start_s``: the revision time in whole epoch seconds."""
+    return revisions.withColumn("start_s", epoch_seconds_of("ts"))
+
+
 def with_scoring_columns(revisions: DataFrame) -> DataFrame:
     """Add ``is_registered``, ``contributor`` and ``start_s`` to flat revisions."""
-    return (
-        revisions.withColumn("is_registered", is_registered("username"))
-        .withColumn("contributor", contributor_name("username", "ip"))
-        .withColumn("start_s", epoch_seconds("ts"))
-    )
+    return epoch_seconds(resolve_contributor(flag_registered(revisions)))
 
 
 def scoring_columns(revisions: DataFrame) -> DataFrame:

@@ -93,6 +93,21 @@ def annotate_scores(lifetimes: DataFrame) -> DataFrame:
     return joined.drop("_s_contributor")
 
 
+def with_score_sum(lifetimes: DataFrame) -> DataFrame:
+    """Put the contributor's total lifetime on each of their revisions."""
+    return annotate_scores(lifetimes).drop("score_avg", "score_count")
+
+
+def with_score_avg(lifetimes: DataFrame) -> DataFrame:
+    """Put the contributor's mean lifetime on each of their revisions."""
+    return annotate_scores(lifetimes).drop("score_sum", "score_count")
+
+
+def with_score_count(lifetimes: DataFrame) -> DataFrame:
+    """Put the contributor's number of timed revisions on each of their revisions."""
+    return annotate_scores(lifetimes).drop("score_sum", "score_avg")
+
+
 def distinct_scores(annotated: DataFrame) -> DataFrame:
     """Collapse per-revision annotated rows to the distinct score rows."""
     return annotated.select(*SCORE_COLUMNS).distinct()
@@ -145,3 +160,8 @@ def rank_contributors(
 def count_score_rows(scores: DataFrame) -> DataFrame:
     """Number of score rows, the NULL-named row included."""
     return scores.agg(F.count(F.lit(1)).alias("n"))
+
+
+def count_contributors(scores: DataFrame) -> DataFrame:
+    """Number of score rows as read back: a name with both flags counts twice."""
+    return count_score_rows(scores)

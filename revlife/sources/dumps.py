@@ -253,6 +253,20 @@ def read_dump_pages(spark: SparkSession, paths: str | Sequence[str], with_text:
     return parse_pages(split_pages(spark, paths), with_text=with_text)
 
 
+def read_pages_xml(spark: SparkSession, paths: str | Sequence[str], with_text: bool = True) -> DataFrame:
+    """One row per complete ``page`` element with the fixed nested schema.
+
+    Works on whole dumps and on single-page documents alike, and splits
+    large files, unlike a row-tag XML scan that reads each file in one task.
+    """
+    return read_dump_pages(spark, paths, with_text=with_text)
+
+
+def write_page_xml(numbered: DataFrame, path: str, mode: str = "error") -> None:
+    """Write each numbered page as its own document inside a ``mediawiki`` root."""
+    write_page_documents(page_documents(numbered), path, mode=mode)
+
+
 def _revision_fragments(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Revision records parsed without text, with what their tails open and close.
 

@@ -35,6 +35,21 @@ def read_table_jdbc(
     return spark.read.jdbc(url=url, table=table, properties=properties)
 
 
+def write_scores_jdbc(scores: DataFrame, url: str, table: str, properties: dict[str, str], mode: str = "overwrite") -> None:
+    """Replace the score table in a database; credentials belong in ``properties``."""
+    write_table_jdbc(scores, url, table, properties, mode=mode)
+
+
+def read_scores_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """Read the whole score table back; a database keeps no row order, so sort after."""
+    return read_table_jdbc(spark, url, table, properties)
+
+
+def stage_revisions_jdbc(revisions: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Replace a working table with the flat article revisions."""
+    write_table_jdbc(revisions, url, table, properties, mode="overwrite")
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "error", single_file: bool = False) -> None:
     """Write a CSV with a header line; NULL is an empty field, text is kept as is."""
     out = df.coalesce(1) if single_file else df

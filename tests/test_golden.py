@@ -132,3 +132,22 @@ def test_page_documents(spark, dump_dir):
     docs = dumps.page_documents(numbered).collect()
     assert all(d.document.startswith("<mediawiki>\n<page>") for d in docs)
     assert all(d.document.endswith("</page>\n</mediawiki>\n") for d in docs)
+
+
+def test_per_revision_scores(lifetimes):
+    by_rev = {r.revision_id: r for r in scores.with_score_sum(lifetimes).collect()}
+    assert by_rev[101].score_sum == 3660 and by_rev[203].score_sum == 1200
+    avg = {r.revision_id: r.score_avg for r in scores.with_score_avg(lifetimes).collect()}
+    assert avg[602] == -328.5
+    cnt = {r.revision_id: r.score_count for r in scores.with_score_count(lifetimes).collect()}
+    assert cnt[401] == 3 and cnt[204] == 3
+
+
+def test_write_page_xml(spark, dump_dir, tmp_path):
+    out = str(tmp_path / "docs")
+    dumps.write_page_xml(dumps.number_pages(spark, dump_dir), out)
+    docs = spark.read.text(out, wholetext=True).collect()
+    assert len(docs) == 7
+    assert all(d.value.startswith("<mediawiki>\n<page>") and d.value.endswith("</mediawiki>\n") for d in docs)
+    reparsed = dumps.read_pages_xml(spark, out)
+    assert sorted(r.id for r in reparsed.collect()) == [1, 2, 3, 4, 5, 6, 7]
