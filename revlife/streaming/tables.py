@@ -46,7 +46,8 @@ def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
     )
-    return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in values])
+    order = [c for c in versions.columns if c != "batch_id"]
+    return latest.select(*[F.col(c) if c in keys else F.col("_latest")[c].alias(c) for c in order])
 
 
 def read_batches_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
