@@ -77,6 +77,19 @@ def contributor_scores(
     )
 
 
+def monthly_scores(lifetimes: DataFrame) -> DataFrame:
+    """Sum, mean and count of lifetimes per contributor and UTC month of the edit.
+
+    A contributor whose recent months have much shorter-lived edits than
+    their earlier ones is changing behaviour; revisions without a time are
+    left out. Names pool both registration flags, as in the overall scores.
+    """
+    timed = lifetimes.where(F.col("start_s").isNotNull()).withColumn(
+        "month", F.date_trunc("month", F.timestamp_seconds("start_s"))
+    )
+    return timed.groupBy("contributor", "month").agg(*_score_aggregates())
+
+
 def annotate_scores(lifetimes: DataFrame) -> DataFrame:
     """Put the contributor's pooled sum, mean and count on each revision.
 

@@ -111,6 +111,13 @@ def scores_by_root(spark: SparkSession, folder: str) -> DataFrame:
     return scores.contributor_scores(matched, keys=("root",))
 
 
+def contributor_monthly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contributor's lifetime scores per UTC month of their article edits."""
+    return scores.monthly_scores(_lifetimes(spark, folder)).select(
+        "contributor", "month", "score_sum", "score_avg", "score_count"
+    )
+
+
 def page_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per article page: revisions, timed revisions, first start and total lifetime."""
     return reports.page_lifetime_summary(_lifetimes(spark, folder))
