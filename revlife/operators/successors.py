@@ -24,7 +24,7 @@ _LONG_MIN = -(2**63)
 _HASH_SPACE = 1 << 30
 
 
-def _order_key() -> Column:
+def order_key() -> Column:
     """The page order as one comparable struct: start (unknown first), then id."""
     return F.struct(
         F.coalesce(F.col("start_s"), F.lit(_LONG_MIN)).alias("s"),
@@ -38,10 +38,9 @@ def _chunk_bounds(df: DataFrame, group: list[str], max_group_rows: int) -> DataF
     One partial aggregation per page counts the rows and keeps a hash-chosen
     set of order keys (about ``SAMPLES_PER_CHUNK`` per chunk), so the choice
     is the same however the input is partitioned, and copies of one key are
-    kept once. Every
-    ``SAMPLES_PER_CHUNK``-th sampled key of a hot page starts a chunk. The
-    result has at most (rows / max_group_rows) keys in all, which bounds
-    what is broadcast.
+    kept once. Every ``SAMPLES_PER_CHUNK``-th sampled key of a hot page
+    starts a chunk. The result has at most (rows / max_group_rows) keys in
+    all, which bounds what is broadcast.
     """
     frac = min(1.0, SAMPLES_PER_CHUNK / float(max_group_rows))
     threshold = int(frac * _HASH_SPACE)
@@ -87,7 +86,7 @@ def _collapse_copies(df: DataFrame, group: list[str], max_group_rows: int) -> Da
     a group-by over all their columns, whose partial aggregation merges
     copies before anything is shuffled.
     """
-    keyed = df.withColumn("_k", _order_key())
+    keyed = df.withColumn("_k", order_key())
     hot_keys = _hot_copy_keys(keyed, group, max_group_rows).cache()
     if hot_keys.limit(1).count() == 0:
         hot_keys.unpersist()
@@ -136,7 +135,7 @@ def match_successor(
     work = _collapse_copies(revisions, group, limit)
     # Bounds come from the rows as given: collapsing only lowers counts, and
     # every sampled key is still the key of a row that reaches the window.
-    bounds = _chunk_bounds(revisions.withColumn("_k", _order_key()), group, limit)
+    bounds = _chunk_bounds(revisions.withColumn("_k", order_key()), group, limit)
     key = F.col("_k")
     chunked = (
         work.join(F.broadcast(bounds), group, "left")

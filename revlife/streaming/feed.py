@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revlife.functions import contributor_name, epoch_seconds, is_registered, live_seconds
 from revlife.operators.joins import join_checked
-from revlife.operators.successors import match_successor
+from revlife.operators.successors import match_successor, order_key
 from revlife.schemas import FEED_SCHEMA
 from revlife.streaming.tables import latest_versions, read_batches_or_empty, write_batch
 
@@ -203,16 +203,6 @@ LIFETIME_DDL = (
 )
 DELTA_DDL = "contributor STRING, is_registered BOOLEAN, d_sum BIGINT, d_count BIGINT, batch_id BIGINT"
 
-_LONG_MIN = -(2**63)
-
-
-def _order_key() -> F.Column:
-    return F.struct(
-        F.coalesce(F.col("start_s"), F.lit(_LONG_MIN)).alias("s"),
-        F.coalesce(F.col("revision_id"), F.lit(_LONG_MIN)).alias("r"),
-    )
-
-
 def maintain_lifetimes(
     revisions: DataFrame,
     out: str,
@@ -240,11 +230,11 @@ def maintain_lifetimes(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         new = _feed_scoring_rows(batch).cache()
-        firsts = new.groupBy("page_id").agg(F.min(_order_key()).alias("_k_min"))
+        firsts = new.groupBy("page_id").agg(F.min(order_key()).alias("_k_min"))
         before = read_batches_or_empty(spark, processed_path, PROCESSED_DDL).where(
             F.col("batch_id") < batch_id
         ).drop("batch_id")
-        touched = join_checked(before, firsts, "page_id").withColumn("_k", _order_key())
+        touched = join_checked(before, firsts, "page_id").withColumn("_k", order_key())
         preds = (
             touched.where(F.col("_k") < F.col("_k_min"))
             .groupBy("page_id")
