@@ -66,9 +66,10 @@ def land_feed(
 
     The aggregation emits, per micro-batch, the revisions it touched with
     their earliest copy. Because the feed is read in arrival order, a
-    revision is new in a batch exactly when its earliest copy arrived after
-    everything seen in earlier batches; that high-water mark is kept in a
-    small progress table next to the target.
+    revision whose earliest copy arrived after everything seen in earlier
+    batches is new; that high-water mark is kept in a small progress table
+    next to the target. The few others (mostly redeliveries) are checked
+    against the landed ids, so a file delivered out of order loses nothing.
     """
     spark = feed.sparkSession
     progress = _progress_path(target)
@@ -76,7 +77,16 @@ def land_feed(
     def commit(batch: DataFrame, batch_id: int) -> None:
         seen = read_batches_or_empty(spark, progress, "hwm TIMESTAMP, batch_id BIGINT")
         hwm = seen.where(F.col("batch_id") < batch_id).agg(F.max("hwm")).first()[0]
-        new = batch if hwm is None else batch.where(F.col("first")["arrived_at"] > F.lit(hwm))
+        if hwm is None:
+            new = batch
+        else:
+            later = F.col("first")["arrived_at"] > F.lit(hwm)
+            # A revision whose earliest copy is not newer than everything
+            # seen before was usually landed already; the landed ids decide.
+            maybe = batch.where(~later)
+            landed = read_batches_or_empty(spark, target, LANDED_DDL).where(F.col("batch_id") < batch_id)
+            known = join_checked(landed.select("revision_id"), maybe.select("revision_id"), "revision_id", "left_semi")
+            new = batch.where(later).unionByName(maybe.join(known, "revision_id", "left_anti"))
         rows = new.select(
             "revision_id", *[F.col("first")[c].alias(c) for c in FEED_COLUMNS if c != "revision_id"]
         ).select(*FEED_COLUMNS)

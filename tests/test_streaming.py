@@ -134,3 +134,14 @@ def test_quarantine_stream_matches_batch_rules(spark, workdir):
     assert reasons == [
         (2, "redelivered"), (2, "redelivered"), (4, "redelivered"), (5, "no_contributor"), (5, "no_timestamp"),
     ]
+
+
+def test_landing_survives_out_of_order_files(spark, workdir):
+    source, target, ckpt = (os.path.join(workdir, n) for n in ("src", "landed", "ckpt"))
+    _write_slices(spark, source, [SLICES[2]])
+    feeds.land_feed(feeds.read_feed_stream(spark, source), target, ckpt).awaitTermination()
+    _write_slices(spark, source, SLICES[:2])
+    feeds.land_feed(feeds.read_feed_stream(spark, source), target, ckpt).awaitTermination()
+    landed = feeds.read_landed(spark, target)
+    ids = sorted(r.revision_id for r in landed.collect())
+    assert ids == [1, 2, 3, 4, 5, 6, 7]
