@@ -22,7 +22,9 @@ def read_pages(
 
     Without text the revision struct omits its ``text`` field, so the Parquet
     scan never reads the largest column. Every root is read and duplicates
-    are kept: overlapping datasets count twice, as stored.
+    are kept: overlapping datasets count twice, as stored. Each root is its
+    own scan, so roots laid out in partition directories (by page id) are
+    discovered separately and unioned by name.
     """
     if isinstance(roots, str):
         roots = [roots]
