@@ -151,3 +151,14 @@ def test_write_page_xml(spark, dump_dir, tmp_path):
     assert all(d.value.startswith("<mediawiki>\n<page>") and d.value.endswith("</mediawiki>\n") for d in docs)
     reparsed = dumps.read_pages_xml(spark, out)
     assert sorted(r.id for r in reparsed.collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_command_line(spark, dump_dir, tmp_path):
+    from revlife.__main__ import main
+
+    pages_out = str(tmp_path / "pages")
+    assert main(["ingest", "--dumps", dump_dir, "--out", pages_out]) == 0
+    assert spark.read.parquet(pages_out).count() == 7
+    flat_out = str(tmp_path / "flat")
+    assert main(["flat", "--dumps", dump_dir, "--out", flat_out]) == 0
+    assert spark.read.parquet(flat_out).count() == 14
