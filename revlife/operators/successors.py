@@ -32,25 +32,31 @@ def order_key() -> Column:
     )
 
 
-def _chunk_bounds(df: DataFrame, group: list[str], max_group_rows: int) -> DataFrame:
-    """Chunk boundaries of the pages holding more than ``max_group_rows`` rows.
-
-    One partial aggregation per page counts the rows and keeps a hash-chosen
-    set of order keys (about ``SAMPLES_PER_CHUNK`` per chunk), so the choice
-    is the same however the input is partitioned, and copies of one key are
-    kept once. Every ``SAMPLES_PER_CHUNK``-th sampled key of a hot page
-    starts a chunk. The result has at most (rows / max_group_rows) keys in
-    all, which bounds what is broadcast.
+def _hot_pages(keyed: DataFrame, group: list[str], max_group_rows: int) -> DataFrame:
+    """The pages holding more than ``max_group_rows`` rows, with what splits them.
+
+    One partial aggregation per page counts the rows and keeps two small
+    samples of order keys: a hash-chosen set (the same however the input is
+    partitioned, copies of one key kept once), whose every
+    ``SAMPLES_PER_CHUNK``-th key starts a chunk; and a positional sample in
+    which a key shared by very many rows, such as thousands of copies of one
+    revision, shows up again and again. Only pages that must be chunked
+    need their copy groups found: in any other page the whole page already
+    fits one window task. The result has at most rows / max_group_rows
+    pages and boundaries and twice that many hot keys, which bounds what is
+    broadcast.
     """
     frac = min(1.0, SAMPLES_PER_CHUNK / float(max_group_rows))
     threshold = int(frac * _HASH_SPACE)
-    sampled = F.pmod(
+    hashed = F.pmod(
         F.xxhash64(*[F.col(g) for g in group], F.col("start_s"), F.col("revision_id")),
         F.lit(_HASH_SPACE),
     ) < F.lit(threshold)
-    stats = df.groupBy(*group).agg(
+    marked = keyed.withColumn("_positional", F.rand(29) < F.lit(frac))
+    stats = marked.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.collect_set(F.when(sampled, F.col("_k"))).alias("_sample"),
+        F.collect_set(F.when(hashed, F.col("_k"))).alias("_sample"),
+        F.collect_list(F.when(F.col("_positional"), F.col("_k"))).alias("_hits"),
     )
     every = SAMPLES_PER_CHUNK
     return stats.where(F.col("_n") > max_group_rows).select(
@@ -58,40 +64,20 @@ def _chunk_bounds(df: DataFrame, group: list[str], max_group_rows: int) -> DataF
         F.array_distinct(
             F.filter(F.array_sort("_sample"), lambda k, i: (i + 1) % every == 0)
         ).alias("_bounds"),
+        F.filter(
+            F.array_distinct("_hits"),
+            lambda k: F.size(F.filter("_hits", lambda x: x == k)) >= F.lit(every // 2),
+        ).alias("_hot_keys"),
     )
 
 
-def _hot_copy_keys(df: DataFrame, group: list[str], max_group_rows: int) -> DataFrame:
-    """Order keys shared by so many rows that they could fill a window task.
-
-    Rows with the same page and order key tie, and copies of one revision
-    tie exactly, so no chunk boundary can separate them. A positional sample
-    of about ``SAMPLES_PER_CHUNK`` rows per ``max_group_rows`` finds keys
-    holding roughly half that many rows or more; there are at most
-    2 * rows / max_group_rows of them, which bounds the broadcast.
-    """
-    frac = min(1.0, SAMPLES_PER_CHUNK / float(max_group_rows))
-    sampled = df.where(F.rand(29) < F.lit(frac)).groupBy(*group, "_k").agg(F.count(F.lit(1)).alias("_hits"))
-    return sampled.where(F.col("_hits") >= SAMPLES_PER_CHUNK // 2).select(
-        *group, "_k", F.lit(True).alias("_hot_copy")
-    )
-
-
-def _collapse_copies(df: DataFrame, group: list[str], max_group_rows: int) -> DataFrame:
+def _collapse_copies(keyed: DataFrame, group: list[str], hot_keys: DataFrame) -> DataFrame:
     """Rows with a ``_copies`` count: hot copy groups collapsed, others as they are.
 
-    The probe for hot keys runs once and its small result is cached. When it
-    finds none, the rows pass through untouched with one copy each, so the
-    usual plan has no extra branch. Otherwise the hot rows are collapsed by
-    a group-by over all their columns, whose partial aggregation merges
-    copies before anything is shuffled.
+    The hot rows are collapsed by a group-by over all their columns, whose
+    partial aggregation merges copies before anything is shuffled.
     """
-    keyed = df.withColumn("_k", order_key())
-    hot_keys = _hot_copy_keys(keyed, group, max_group_rows).cache()
-    if hot_keys.limit(1).count() == 0:
-        hot_keys.unpersist()
-        return keyed.withColumn("_copies", F.lit(1).cast("long"))
-    flagged = keyed.join(F.broadcast(hot_keys), [*group, "_k"], "left")
+    flagged = keyed.join(F.broadcast(hot_keys.withColumn("_hot_copy", F.lit(True))), [*group, "_k"], "left")
     cols = list(keyed.columns)
     cold = flagged.where(F.col("_hot_copy").isNull()).select(*cols, F.lit(1).cast("long").alias("_copies"))
     hot = (
@@ -106,6 +92,12 @@ def _collapse_copies(df: DataFrame, group: list[str], max_group_rows: int) -> Da
 _EXPAND_PIECE = 100_000
 
 
+def _page_window(group: list[str], extra: list[str]) -> Window:
+    return Window.partitionBy(*group, *extra).orderBy(
+        F.col("start_s").asc_nulls_first(), F.col("revision_id").asc_nulls_first()
+    )
+
+
 def match_successor(
     revisions: DataFrame,
     group: str | list[str] = "page_id",
@@ -119,26 +111,37 @@ def match_successor(
     adds ``next_id``, the id of that next revision. ``group`` may name several
     columns, such as a dataset root and the page id.
 
-    Ordinary pages are one window partition each. A page with more than
-    ``max_group_rows`` revisions is cut into contiguous chunks at sampled
-    order keys, each chunk is its own window partition, and a chunk's last
-    revision takes its end from the next chunk's first key, which is known
-    exactly because every boundary is the key of a real revision.
+    A small statistics job runs first and keeps its bounded result: the
+    pages with more than ``max_group_rows`` revisions. Without such pages
+    each page is one window partition and nothing else is added to the plan.
+    A hot page is cut into contiguous chunks at sampled order keys, each
+    chunk is its own window partition, and a chunk's last revision takes its
+    end from the next chunk's first key, which is known exactly because
+    every boundary is the key of a real revision.
 
     Rows tied on the whole order key cannot be cut apart, so a very large
-    tie group (many copies of one revision) is collapsed to one row with a
-    copy count before the window and expanded after it: all copies but the
-    last end at their own start, and the last ends at the next key.
+    tie group in a hot page (many copies of one revision) is collapsed to
+    one row with a copy count before the window and expanded after it: all
+    copies but the last end at their own start, and the last ends at the
+    next key.
     """
     limit = max_group_rows or DEFAULT_MAX_GROUP_ROWS
     group = [group] if isinstance(group, str) else list(group)
-    work = _collapse_copies(revisions, group, limit)
-    # Bounds come from the rows as given: collapsing only lowers counts, and
-    # every sampled key is still the key of a row that reaches the window.
-    bounds = _chunk_bounds(revisions.withColumn("_k", order_key()), group, limit)
+    keyed = revisions.withColumn("_k", order_key())
+    hot = _hot_pages(keyed, group, limit).cache()
+    if hot.limit(1).count() == 0:
+        hot.unpersist()
+        w = _page_window(group, [])
+        out = keyed.withColumn("end_s", F.lead("start_s").over(w))
+        if with_next_id:
+            out = out.withColumn("next_id", F.lead("revision_id").over(w))
+        return out.drop("_k")
+
+    hot_keys = hot.select(*group, F.explode("_hot_keys").alias("_k"))
+    work = _collapse_copies(keyed, group, hot_keys)
     key = F.col("_k")
     chunked = (
-        work.join(F.broadcast(bounds), group, "left")
+        work.join(F.broadcast(hot.select(*group, "_bounds")), group, "left")
         .withColumn(
             "_chunk",
             F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
@@ -151,9 +154,7 @@ def match_successor(
         )
         .drop("_bounds")
     )
-    w = Window.partitionBy(*group, "_chunk").orderBy(
-        F.col("start_s").asc_nulls_first(), F.col("revision_id").asc_nulls_first()
-    )
+    w = _page_window(group, ["_chunk"])
     nxt = chunked.withColumn("_next_s", F.lead("start_s").over(w)).withColumn(
         "_is_last", F.lead(F.lit(True)).over(w).isNull()
     )

@@ -34,8 +34,8 @@ def test_chunked_hot_pages_match_single_window(arts):
 
 
 def test_chunking_really_splits_hot_pages(arts):
-    bounds = successors._chunk_bounds(arts.withColumn("_k", successors.order_key()), ["page_id"], 50)
-    assert bounds.where(F.size("_bounds") > 1).count() > 0
+    hot = successors._hot_pages(arts.withColumn("_k", successors.order_key()), ["page_id"], 50)
+    assert hot.where(F.size("_bounds") > 1).count() > 0
 
 
 def test_page_lifetimes_sum_to_snapshot_minus_first_start(spark, folder):
@@ -166,5 +166,5 @@ def test_hot_copy_group_is_collapsed_and_restored(spark):
     assert got.count() == df.count()
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
-    hot = successors._hot_copy_keys(df.withColumn("_k", successors.order_key()), ["page_id"], 100)
-    assert hot.count() >= 1
+    hot = successors._hot_pages(df.withColumn("_k", successors.order_key()), ["page_id"], 100)
+    assert hot.where(F.size("_hot_keys") >= 1).count() >= 1
