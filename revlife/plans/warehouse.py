@@ -54,17 +54,29 @@ def score_contributors(spark: SparkSession, folder: str, snapshot_s: int = DEFAU
 
 
 def revision_lifetimes(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT_SNAPSHOT_S) -> DataFrame:
-    """The lifetime table of every article revision, copies kept."""
+    """The lifetime table of every article revision, copies kept.
+
+    Two stored copies of one revision tie in the page order, so one of them
+    lives 0 seconds; a revision with an unknown time has a NULL lifetime.
+    """
     return revisions.lifetime_table(_lifetimes(spark, folder, snapshot_s))
 
 
 def flat_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored revision of every namespace as a flat row, text left out."""
+    """Every stored revision of every namespace as a flat row, text left out.
+
+    Page fields are copied onto each revision; username and IP are NULL when
+    the contributor is missing. Values are copied exactly.
+    """
     return revisions.flatten_revisions(stored_pages(spark, folder))
 
 
 def annotated_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each article revision with its contributor's pooled scores."""
+    """Each article revision with its contributor's pooled scores.
+
+    Scores pool every revision of the name whatever its registration flag;
+    the NULL name is one contributor.
+    """
     lifetimes = _lifetimes(spark, folder).select(
         "page_id", "revision_id", "contributor", "is_registered", "live_seconds"
     )
@@ -75,12 +87,19 @@ def annotated_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contributor_scores_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores with registered and anonymous use of one name kept apart."""
+    """Scores with registered and anonymous use of one name kept apart.
+
+    For names used with one flag only, the rows equal the pooled scores.
+    """
     return scores.contributor_scores(_lifetimes(spark, folder), split_by_registration=True)
 
 
 def deduplicated_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores after dropping revisions stored more than once across datasets."""
+    """Scores after dropping revisions stored more than once across datasets.
+
+    Copies are the same when page, id, parent, time, username and IP all
+    match; copies differing in any of these stay apart.
+    """
     flat = revisions.explode_revisions(revisions.filter_namespace(stored_pages(spark, folder)))
     once = materialize(
         flat.select("page_id", "revision_id", "parent_id", "ts", "username", "ip").distinct(),
@@ -119,12 +138,16 @@ def contributor_monthly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per article page: revisions, timed revisions, first start and total lifetime."""
+    """Per article page: revisions, timed revisions, first start and total lifetime.
+
+    The total equals the snapshot minus the first start whenever the page
+    has a timed revision, a check on the lifetime arithmetic.
+    """
     return reports.page_lifetime_summary(_lifetimes(spark, folder))
 
 
 def future_revisions(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT_SNAPSHOT_S) -> DataFrame:
-    """Article revisions dated after the snapshot."""
+    """Article revisions dated after the snapshot; the last of a page lives negatively."""
     return reports.future_revisions(_lifetimes(spark, folder, snapshot_s), snapshot_s)
 
 
@@ -141,7 +164,11 @@ def validate_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dual_flag_contributors(spark: SparkSession, folder: str) -> DataFrame:
-    """Names used both registered and anonymously."""
+    """Names used both as a registered username and as an anonymous address.
+
+    Scoring pools such names, so these are the rows where the pooled and the
+    split scores differ.
+    """
     return reports.dual_flag_contributors(_article_revisions(spark, folder))
 
 
@@ -151,12 +178,16 @@ def count_contributors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """First 20 score rows in stored order."""
+    """First 20 score rows in stored order (name descending, NULL last), numbered."""
     return scores.preview_scores(_score_rows(spark, folder), 20)
 
 
 def suspect_contributors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 contributors whose edits survive the shortest on average."""
+    """The 20 contributors whose edits survive the shortest on average.
+
+    The ranked list of likely bad actors; ties go to the name ascending with
+    NULL first, then unregistered before registered.
+    """
     return scores.rank_contributors(_score_rows(spark, folder), "Avg", 20, ascending=True)
 
 
@@ -241,19 +272,19 @@ def revision_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revision_forks(spark: SparkSession, folder: str) -> DataFrame:
-    """Revisions two or more later revisions were based on."""
+    """Revisions two or more distinct later revisions were based on: where histories branch."""
     return lineage.revision_forks(_article_revisions(spark, folder))
 
 
 def match_successor_by_parent(spark: SparkSession, folder: str) -> DataFrame:
-    """Each article revision paired with the revisions based on it."""
+    """Each article revision paired with every revision based on it, with both starts."""
     return parent_pairs(_article_revisions(spark, folder)).select(
         "page_id", "revision_id", "child_id", "start_s", "end_s"
     )
 
 
 def parent_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
-    """Lifetimes measured through parent links."""
+    """Lifetimes through parent links: until each child, or until the snapshot if none."""
     return parent_lifetime_rows(_article_revisions(spark, folder)).select(
         "page_id", "revision_id", "child_id", "contributor", "is_registered",
         "start_s", "end_s", "live_seconds",
