@@ -28,14 +28,6 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows written so far, with their ``batch_id``."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest written version of every key, by a partial aggregation.
 

@@ -135,3 +135,29 @@ def test_page_round_trip(spark, workdir, layout):
     assert dict(back.schema["id"].jsonValue()) == {"metadata": {}, "name": "id", "nullable": True, "type": "long"}
     expected = pages.select("id", "ns", "title", "revision.id")
     assert back.select("id", "ns", "title", "revision.id").exceptAll(expected.union(expected)).count() == 0
+
+
+def test_partition_helpers(spark, workdir):
+    from revlife.sources.pages import cap_partitions, cluster_pages
+
+    d = _dir(workdir, "parts")
+    write_text(os.path.join(d, "g.xml"), GOLDEN_DUMP)
+    pages = dumps.read_dump_pages(spark, d)
+    clustered = cluster_pages(pages, 3)
+    assert clustered.rdd.getNumPartitions() == 3
+    per_part = clustered.rdd.mapPartitions(lambda rows: [sorted({r.id for r in rows})]).collect()
+    assert sorted(i for part in per_part for i in part) == [1, 2, 3, 4, 5, 6, 7]
+    assert cap_partitions(clustered, 2).rdd.getNumPartitions() == 2
+    assert cap_partitions(clustered, 5, shuffle=True).rdd.getNumPartitions() == 5
+
+
+def test_credentials_come_from_the_environment(monkeypatch):
+    from revlife.plans.jobs import jdbc_properties
+
+    # Made-up credentials for the test.
+    monkeypatch.setenv("REVLIFE_DB_USER", "reader")
+    monkeypatch.setenv("REVLIFE_DB_PASSWORD", "not-a-real-secret")
+    props = jdbc_properties(driver="org.example.Driver")
+    assert props == {"user": "reader", "password": "not-a-real-secret", "driver": "org.example.Driver"}
+    monkeypatch.delenv("REVLIFE_DB_PASSWORD")
+    assert "password" not in jdbc_properties()
