@@ -317,24 +317,30 @@ def dump_revisions_flat(spark: SparkSession, paths: str | Sequence[str]) -> Data
         F.min(F.when(F.col("_event").isNotNull(), F.struct("_pos", "_event")))["_event"].alias("_split_event"),
     )
     before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("_file").orderBy("_split").rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy("_file").orderBy(F.col("_split").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     splits = per_split.select(
         "_file",
         "_split",
         F.last("_split_header", ignorenulls=True).over(before).alias("_carried_header"),
-        F.first("_split_event", ignorenulls=True).over(after).alias("_carried_event"),
+        F.last("_split_event", ignorenulls=True).over(after).alias("_carried_event"),
     )
-    in_split = Window.partitionBy("_file", "_split").orderBy("_pos")
+    # Both carries are running frames (a frame reaching to the end of the
+    # partition would be re-evaluated for every row): the header forward in
+    # file order, the next event forward in reverse file order.
+    forward = Window.partitionBy("_file", "_split").orderBy("_pos")
+    backward = Window.partitionBy("_file", "_split").orderBy(F.col("_pos").desc())
     placed = recs.select(
         "_file",
         "_split",
         "_has_rev",
         "rev",
         F.last("_header", ignorenulls=True)
-        .over(in_split.rowsBetween(Window.unboundedPreceding, -1))
+        .over(forward.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_header_before"),
-        F.first("_event", ignorenulls=True)
-        .over(in_split.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        F.last("_event", ignorenulls=True)
+        .over(backward.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .alias("_event_after"),
     ).where(F.col("_has_rev"))
     joined = _join_split_table(placed, splits)
