@@ -145,3 +145,14 @@ def test_landing_survives_out_of_order_files(spark, workdir):
     landed = feeds.read_landed(spark, target)
     ids = sorted(r.revision_id for r in landed.collect())
     assert ids == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_dump_file_landing_twice_is_read_once(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    write_text(os.path.join(landing, "one.xml"), GOLDEN_DUMP)
+    out, counts, ckpt = (os.path.join(workdir, n) for n in ("pages", "counts", "ckpt"))
+    dump_streams.ingest_dump_stream(dump_streams.dump_file_stream(spark, landing), out, counts, ckpt).awaitTermination()
+    write_text(os.path.join(landing, "one.xml"), GOLDEN_DUMP)
+    dump_streams.ingest_dump_stream(dump_streams.dump_file_stream(spark, landing), out, counts, ckpt).awaitTermination()
+    assert spark.read.parquet(out).count() == 7
