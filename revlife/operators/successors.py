@@ -92,6 +92,26 @@ def _collapse_copies(keyed: DataFrame, group: list[str], hot_keys: DataFrame) ->
 _EXPAND_PIECE = 100_000
 
 
+def _count_at_most(bounds: Column, key: Column, longest: int) -> Column:
+    """How many of the sorted ``bounds`` are at most ``key``, by binary search.
+
+    A fixed number of halving steps (enough for the longest array) replaces
+    a scan of every boundary, so a row of a hot page costs O(log chunks).
+    """
+    steps = max(1, int(longest).bit_length())
+    start = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
+
+    def halve(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = ((lo + hi) / 2).cast("int")
+        right = F.struct((mid + 1).alias("lo"), hi.alias("hi"))
+        left = F.struct(lo.alias("lo"), mid.alias("hi"))
+        probe = F.when(F.element_at(bounds, mid + 1) <= key, right).otherwise(left)
+        return F.when(lo >= hi, acc).otherwise(probe)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)["lo"]
+
+
 def _page_window(group: list[str], extra: list[str]) -> Window:
     return Window.partitionBy(*group, *extra).orderBy(
         F.col("start_s").asc_nulls_first(), F.col("revision_id").asc_nulls_first()
@@ -139,13 +159,13 @@ def match_successor(
 
     hot_keys = hot.select(*group, F.explode("_hot_keys").alias("_k"))
     work = _collapse_copies(keyed, group, hot_keys)
-    key = F.col("_k")
+    most = hot.agg(F.max(F.size("_bounds"))).first()[0] or 0
     chunked = (
         work.join(F.broadcast(hot.select(*group, "_bounds")), group, "left")
         .withColumn(
             "_chunk",
             F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
-                F.size(F.filter("_bounds", lambda b: b <= key))
+                _count_at_most(F.col("_bounds"), F.col("_k"), most)
             ),
         )
         .withColumn(
