@@ -75,8 +75,10 @@ def revision_lineage(revisions: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     spark = revisions.sparkSession
     checkpoint_root(spark)
+    # The smallest parent id is the same with or without repeated copies,
+    # so one grouping (with partial aggregation) replaces a distinct.
     nodes = (
-        revision_nodes(revisions)
+        revisions.where(F.col("revision_id").isNotNull())
         .groupBy("page_id", "revision_id")
         .agg(F.min("parent_id").alias("parent_id"))
     )
