@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlife.llm import simhash, substrings
+from revlife.llm import contamination, simhash, substrings
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +25,8 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose fingerprints of 3-word shingles differ in at most 2 bits."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=2)
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark documents of which at least a twentieth is passages of 13 words of benchmark items."""
+    return contamination.contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=13)
