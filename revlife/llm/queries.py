@@ -7,9 +7,10 @@ document, page or query vector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlife.llm import contamination, simhash, substrings
+from revlife.llm import contamination, language, quality, simhash, substrings
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +31,27 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Mark documents of which at least a twentieth is passages of 13 words of benchmark items."""
     return contamination.contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=13)
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, by the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def language_model(documents: DataFrame) -> language.LanguageModel:
+    """Languages learned from the documents outside the held-out fold, 2 of 4."""
+    return language.train(documents.where(_fold(4) != 2))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three of four folds."""
+    documents = _table(spark, folder, "documents")
+    found = language.identify(documents, language_model(documents))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four of five folds."""
+    documents = _table(spark, folder, "documents")
+    found = quality.score(documents, quality.train(documents, _table(spark, folder, "labels").where(_fold(5) != 0)))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
