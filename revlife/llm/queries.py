@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlife.llm import contamination, language, quality, simhash, substrings
+from revlife.llm import contamination, language, quality, simhash, substrings, warc
+from revlife.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +56,9 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     found = quality.score(documents, quality.train(documents, _table(spark, folder, "labels").where(_fold(5) != 0)))
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def warc_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to archives under the checkpoint folder and read all records back."""
+    index = warc.write_archives(_table(spark, folder, "pages"), scratch_path(spark, "archives"))
+    return warc.read_records(index).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
