@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlife.llm import contamination, language, quality, simhash, substrings, warc
+from revlife.llm import contamination, language, neighbours, quality, simhash, substrings, warc
 from revlife.session import scratch_path
 
 
@@ -62,3 +62,8 @@ def warc_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to archives under the checkpoint folder and read all records back."""
     index = warc.write_archives(_table(spark, folder, "pages"), scratch_path(spark, "archives"))
     return warc.read_records(index).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth vector."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
