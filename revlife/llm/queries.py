@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlife.llm import contamination, language, neighbours, quality, simhash, substrings, warc
+from revlife.llm import contamination, language, lines, neighbours, quality, simhash, substrings, warc
 from revlife.session import scratch_path
 
 
@@ -67,3 +67,8 @@ def warc_archives(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth vector."""
     return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without runs of lines of at least 5 words that occur earlier."""
+    return lines.remove_repeated_lines(_table(spark, folder, "documents"), min_words=5)
