@@ -130,14 +130,15 @@ def _best_path(scores: np.ndarray, first: np.ndarray, size: np.ndarray, penalty:
     return label
 
 
-def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", penalty: float = 12.0) -> DataFrame:
+def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", penalty: float = 12.0, with_row: bool = False) -> DataFrame:
     """Language of every row's whole text.
 
     Returns, for each row: the id, lang_pred (a language of the model),
     score (the share of the text's letters in that language, from 0 to 1) and
     spans (lang, first word, words), where words are runs of letters. Texts
     that are null or have no letter, and all texts if the model has no
-    language, get ``und``, score 0 and no spans.
+    language, get ``und``, score 0 and no spans. ``with_row`` adds the source
+    row as the struct ``row``, which saves a join back to the documents.
     """
     names = pa.array(model.languages, pa.string())
 
@@ -164,12 +165,15 @@ def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                 spans = pa.StructArray.from_arrays([names.take(pa.array(label[begin])), pa.array((begin - first[text[begin]]).astype(np.int32)), pa.array(length.astype(np.int32))], ["lang", "start", "words"])
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(text[begin], minlength=len(texts)))])
                 predicted = pa.array(np.where(known, np.array(model.languages, object)[best], UNDETERMINED), pa.string())
-                columns = [batch.column("id").slice(row, len(texts)), predicted, pa.array(score), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "lang_pred", "score", "spans"])
+                columns = [batch.column("row").slice(row, len(texts)), predicted, pa.array(score), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "lang_pred", "score", "spans"])
 
-    kind = documents.schema[id_col].dataType.simpleString()
     spans = "array<struct<lang:string,start:int,words:int>>"
-    if not model.languages:
-        return documents.select(id_col, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.array().cast(spans).alias("spans"))
-    texts = documents.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
-    return texts.mapInArrow(run, f"id {kind}, lang_pred string, score double, spans {spans}").withColumnRenamed("id", id_col)
+    source = F.struct(*[documents[c] for c in (documents.columns if with_row else [id_col])]).alias("row")
+    if model.languages:
+        texts = documents.select(source, F.lower(text_col).alias("text"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+        kind = texts.schema["row"].dataType.simpleString()
+        found = texts.mapInArrow(run, f"row {kind}, lang_pred string, score double, spans {spans}")
+    else:
+        found = documents.select(source, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.array().cast(spans).alias("spans"))
+    return found.select(F.col(f"row.{id_col}").alias(id_col), "lang_pred", "score", "spans", *(["row"] if with_row else []))

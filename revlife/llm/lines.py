@@ -76,10 +76,12 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     with an id. Earlier means a smaller id. Lines of fewer than ``min_words``
     words go only as part of a longer run, and blank lines with the run around
     them. A null text stays null with no lines. Ids are taken to be unique;
-    rows that are repeated whole are read once and each get their result.
+    rows that are repeated whole are read once and each get their result. The
+    other columns of the source row are returned in the struct ``rest``.
     """
-    texts = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    gone = repeated_runs(texts, min_words).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    rest = [documents[c] for c in documents.columns if c != text_col]
+    texts = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*rest).alias("rest"))
+    gone = repeated_runs(texts.select("id", "text"), min_words).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     lines = F.split("text", "\n")
     gone = gone.select("id", F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))).alias("gone"))
     kept = F.array_join(F.filter(lines, lambda _, at: ~F.array_contains("gone", at)), "\n")
@@ -89,4 +91,5 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
+        "rest",
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlife.llm import contamination, language, licences, lines, neighbours, quality, simhash, substrings, warc
+from revlife.llm import contamination, language, licences, lines, neighbours, pieces, quality, simhash, substrings, warc
 from revlife.session import scratch_path
 
 
@@ -71,9 +71,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without runs of lines of at least 5 words that occur earlier."""
-    return lines.remove_repeated_lines(_table(spark, folder, "documents"), min_words=5)
+    return lines.remove_repeated_lines(_table(spark, folder, "documents"), min_words=5).drop("rest")
 
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licences stated in every document."""
     return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def subword_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and the text they spell when decoded."""
+    model = pieces.load_model(pieces.default_model_path())
+    return pieces.decode(pieces.encode(_table(spark, folder, "documents"), model), model)
