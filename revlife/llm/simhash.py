@@ -126,7 +126,7 @@ def _close_pairs(prints: np.ndarray, node: np.ndarray, max_bits: int) -> Iterato
 
     top = len(levels) - 1
     owner = levels[top][2]
-    for step in range(FAN):
+    for step in range(min(FAN, len(owner))):
         a = np.flatnonzero(owner[: len(owner) - step] == owner[step:])
         a = a[near(top, a, a + step)]
         yield from descend(top, a, a + step)

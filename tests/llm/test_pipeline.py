@@ -13,7 +13,7 @@ def test_stages_keep_clean_documents(spark, workdir):
     rng = random.Random(3)
     long = lambda lang: " ".join(rng.choice(WORDS[lang]) for _ in range(120))
     rows = [(k, long(("en", "de")[k % 2]), ("en", "de")[k % 2]) for k in range(40)]
-    rows += [(100, None, "en"), (101, "", None), (102, "12 34 + 5", "en"), (103, rows[0][1] + " again", "en"), (104, "a page that asks " + quiz, "en")]
+    rows += [(100, None, "en"), (101, "", None), (102, "12 34 + 5", "en"), (103, rows[0][1].upper(), "en"), (104, "a page that asks " + quiz, "en")]
     folder = f"{workdir}/tables"
     spark.createDataFrame([(i, t, lang, "s", len(t or "")) for i, t, lang in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, quiz)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")

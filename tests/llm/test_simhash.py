@@ -78,3 +78,8 @@ def test_components(spark):
 
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_single_close_pair(spark):
+    df = spark.createDataFrame([(5,), (7,)], "fingerprint bigint").coalesce(1)
+    assert {(r.a, r.b) for r in simhash.near_fingerprints(df).collect()} <= {(5, 7), (7, 5)} != set()
