@@ -29,6 +29,8 @@ from revlife.llm.words import gather, text_chunks
 
 SPACE = "▁"
 CHUNK_BYTES = 8_000_000
+# Letters of distinct words that are indexed together; their edges take about 300 bytes a letter.
+INDEX_LETTERS = 500_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -265,7 +267,9 @@ def encode_texts(model: PieceModel, texts: list[str]) -> tuple[np.ndarray, np.nd
     words = list(place)
     # Spaces before the last one join no word; how a run of them merges is known.
     plain = [SPACE + w.lstrip(" ") if w[0] == " " else w for w in words] or [SPACE]
-    ids, counts = _encode_words(model, plain)
+    block = np.cumsum([len(w) for w in plain]) // INDEX_LETTERS
+    cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+    ids, counts = (np.concatenate(x) for x in zip(*(_encode_words(model, plain[lo:hi]) for lo, hi in zip(cuts[:-1], cuts[1:], strict=True)), strict=True))
     first = np.cumsum(counts) - counts
     wide = [k for k, w in enumerate(words) if w.startswith("  ")]
     if wide:
