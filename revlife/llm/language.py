@@ -28,7 +28,7 @@ SCRIPT_RANGES = [
     (0x3190, OTHER), (0x3400, HAN), (0xA000, OTHER), (0xAC00, HANGUL), (0xD800, COMMON), (0xF900, HAN), (0xFB00, OTHER),
 ]
 TRIGRAMS = 1 << 16
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_500_000
 # Texts a model is learned from at most.
 TRAIN_ROWS = 20_000
 UNDETERMINED = "und"
@@ -149,7 +149,8 @@ def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                 start, end, text, gram, script = _letter_runs(texts)
                 words = np.zeros((len(start), len(model.languages)), np.float32)
                 for k in range(len(model.languages)):
-                    total = np.concatenate([[0.0], np.cumsum(model.scores[gram, k], dtype=np.float64)])
+                    total = np.zeros(len(gram) + 1)
+                    np.cumsum(model.scores[:, k][gram], out=total[1:], dtype=np.float64)
                     words[:, k] = total[end - 1] - total[start - 1]  # trigrams from the space before to the space after
                 words[~model.written[script]] -= 100
                 size = np.bincount(text, minlength=len(texts))

@@ -28,9 +28,9 @@ from sentencepiece import sentencepiece_model_pb2
 from revlife.llm.words import gather, text_chunks
 
 SPACE = "▁"
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 5_000_000
 # Letters of distinct words that are indexed together; their edges take about 300 bytes a letter.
-INDEX_LETTERS = 500_000
+INDEX_LETTERS = 400_000
 NEVER = np.iinfo(np.int64).max
 
 
