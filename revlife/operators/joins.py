@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,26 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+_held: ContextVar[list[DataFrame] | None] = ContextVar("held", default=None)
+
+
+@contextmanager
+def released_joins() -> Iterator[None]:
+    """Release the sides that :func:`join_checked` cached within the block at its end.
+
+    Use it around work that ends with a write, such as one micro-batch; a
+    stream would otherwise fill the executors with sides it no longer needs.
+    """
+    held: list[DataFrame] = []
+    token = _held.set(held)
+    try:
+        yield
+    finally:
+        _held.reset(token)
+        for side in held:
+            side.unpersist()
+
+
 def join_checked(
     big: DataFrame,
     small: DataFrame,
@@ -23,6 +47,8 @@ def join_checked(
     input, such as the pages touched by one micro-batch.
     """
     small = small.cache()
+    if (held := _held.get()) is not None:
+        held.append(small)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -6,33 +6,39 @@ each revision once, the copy that arrived first, in a revisions table. The
 other jobs read that table as a stream of new revisions.
 
 Every job checkpoints its progress; a restart resumes after the last
-committed micro-batch, and a replayed micro-batch rewrites its own partition
-of the output, so nothing is lost or repeated.
+committed micro-batch. A replayed micro-batch rewrites its own partition of
+the output, or leaves it where other streams may have read it already, so
+nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revlife.functions import contributor_name, epoch_seconds, is_registered, live_seconds
-from revlife.operators.joins import join_checked
+from revlife.operators.joins import join_checked, released_joins
 from revlife.operators.successors import match_successor, order_key
 from revlife.schemas import FEED_SCHEMA
-from revlife.streaming.tables import latest_versions, read_batches_or_empty, write_batch
+from revlife.streaming.tables import latest_versions, publish_batch, read_batches_or_empty, write_batch
 
 # End of the feed's observation period, 2020-12-01 00:00:00 UTC: revisions
 # still current at the end live until then.
 FEED_SNAPSHOT_S = 1606780800
 
+# Files count however old they are; by default a stream skips those dated a week before the newest.
+MAX_FILE_AGE = "36500d"
+
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 LANDED_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields) + ", batch_id BIGINT"
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The feed as a stream of Parquet files, oldest first, with a fixed schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -90,19 +96,29 @@ def land_feed(
         rows = new.select(
             "revision_id", *[F.col("first")[c].alias(c) for c in FEED_COLUMNS if c != "revision_id"]
         ).select(*FEED_COLUMNS)
-        write_batch(rows, batch_id, target)
+        publish_batch(rows, batch_id, target, LANDED_DDL)
         write_batch(batch.agg(F.max("last_arrived").alias("hwm")), batch_id, progress)
 
     writer = (
         first_deliveries(feed)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(commit)
+        .foreachBatch(_releasing(commit))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def _releasing(commit: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``commit`` that leaves nothing cached behind."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with released_joins():
+            commit(batch, batch_id)
+
+    return run
+
+
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
     """The landed revisions table: one row per revision id, all nine columns."""
     return spark.read.schema(LANDED_DDL).parquet(target).drop("batch_id")
@@ -110,14 +126,14 @@ def read_landed(spark: SparkSession, target: str) -> DataFrame:
 
 def landed_stream(spark: SparkSession, target: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New rows of the landed revisions table as a stream."""
-    reader = spark.readStream.schema(LANDED_DDL)
+    reader = spark.readStream.schema(LANDED_DDL).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(target)
 
 
 def _start(df: DataFrame, checkpoint: str, commit, mode: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(commit)
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(_releasing(commit))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

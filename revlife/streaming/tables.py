@@ -28,6 +28,18 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+def publish_batch(df: DataFrame, batch_id: int, path: str, schema: str) -> None:
+    """Write one micro-batch's rows once, for a table that other streams follow.
+
+    A stream tells files apart by name, so rewriting a published batch under
+    new names would deliver its rows again. The partition appears whole when
+    its write commits; a replay that finds it leaves it as it is.
+    """
+    written = read_batches_or_empty(df.sparkSession, path, schema)
+    if written.where(F.col("batch_id") == batch_id).isEmpty():
+        write_batch(df, batch_id, path)
+
+
 def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest written version of every key, by a partial aggregation.
 
@@ -46,5 +58,7 @@ def read_batches_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
     """Rows written so far, or no rows before the first batch has been written."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

@@ -5,8 +5,12 @@ Feed rows are made up for the tests.
 
 import datetime as dt
 import os
+import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 
+from revlife.operators.scores import contributor_scores
 from revlife.schemas import FEED_SCHEMA
 from revlife.streaming import feed as feeds
 from revlife.streaming import dumps as dump_streams
@@ -83,8 +87,6 @@ def test_downstream_jobs_follow_late_rows(spark, workdir):
     got = feeds.read_lifetimes(spark, lifetimes_out).select("revision_id", "end_s", "live_seconds")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
-    from revlife.operators.scores import contributor_scores
-
     batch_scores = contributor_scores(batch)
     streamed = feeds.read_scores(spark, lifetimes_out)
     assert streamed.exceptAll(batch_scores).count() == 0 and batch_scores.exceptAll(streamed).count() == 0
@@ -156,3 +158,47 @@ def test_dump_file_landing_twice_is_read_once(spark, workdir):
     write_text(os.path.join(landing, "one.xml"), GOLDEN_DUMP)
     dump_streams.ingest_dump_stream(dump_streams.dump_file_stream(spark, landing), out, counts, ckpt).awaitTermination()
     assert spark.read.parquet(out).count() == 7
+
+
+def test_replayed_landing_batch_is_not_read_again(spark, workdir, monkeypatch):
+    """Landing stops between its two writes; the jobs that follow it run before it resumes."""
+    source, target, ckpt = (os.path.join(workdir, n) for n in ("src", "landed", "ckpt"))
+    _write_slices(spark, source, SLICES)
+    write = feeds.write_batch
+
+    def stop(df, batch_id, path):
+        if path == feeds._progress_path(target) and batch_id == 1:
+            raise RuntimeError("stopped for the test")
+        write(df, batch_id, path)
+
+    def follow():
+        for name, job in (("latest", feeds.maintain_page_latest), ("hourly", feeds.maintain_hourly_counts), ("life", feeds.maintain_lifetimes)):
+            job(feeds.landed_stream(spark, target), os.path.join(workdir, name), os.path.join(workdir, f"{name}-ckpt")).awaitTermination()
+
+    monkeypatch.setattr(feeds, "write_batch", stop)
+    with pytest.raises(StreamingQueryException):
+        feeds.land_feed(feeds.read_feed_stream(spark, source), target, ckpt).awaitTermination()
+    monkeypatch.setattr(feeds, "write_batch", write)
+    follow()
+    feeds.land_feed(feeds.read_feed_stream(spark, source), target, ckpt).awaitTermination()
+    follow()
+
+    landed = feeds.read_landed(spark, target)
+    assert sorted(r.revision_id for r in landed.collect()) == [1, 2, 3, 4, 5, 6, 7]
+    same = lambda a, b: a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert same(feeds.read_page_latest(spark, os.path.join(workdir, "latest")), feeds.page_latest(landed))
+    assert same(feeds.read_hourly_counts(spark, os.path.join(workdir, "hourly")), feeds.hourly_edit_counts(landed))
+    wanted = contributor_scores(feeds.feed_lifetimes(landed))
+    assert same(feeds.read_scores(spark, os.path.join(workdir, "life")), wanted)
+
+
+def test_old_feed_files_land(spark, workdir):
+    source, target, ckpt = (os.path.join(workdir, n) for n in ("src", "landed", "ckpt"))
+    _write_slices(spark, source, SLICES[:1])
+    feeds.land_feed(feeds.read_feed_stream(spark, source), target, ckpt).awaitTermination()
+    before = set(os.listdir(source))
+    _write_slices(spark, source, SLICES[1:])
+    for name in set(os.listdir(source)) - before:
+        os.utime(os.path.join(source, name), (time.time() - 10 * 86400,) * 2)
+    feeds.land_feed(feeds.read_feed_stream(spark, source), target, ckpt).awaitTermination()
+    assert feeds.read_landed(spark, target).count() == 7
