@@ -36,7 +36,7 @@ def ingest_dump(
 def ingest_dump_revisions(spark: SparkSession, paths: str | Sequence[str], out: str, mode: str = "error") -> None:
     """Write dumps as flat revision rows, for pages too large to hold in one value."""
     flat = dumps.dump_revisions_flat(spark, paths)
-    flat.repartition("page_id").sortWithinPartitions("page_id").write.mode(mode).parquet(out)
+    flat.write.mode(mode).parquet(out)  # in file order; a shuffle by page would put a hot page into one task
 
 
 def score_pages(pages: DataFrame, snapshot_s: int = DEFAULT_SNAPSHOT_S, split_by_registration: bool = False) -> DataFrame:

@@ -28,6 +28,10 @@ PAGE_CLOSE = "</page>"
 REV_OPEN = "<revision>"
 REV_CLOSE = "</revision>"
 
+# What precedes the first tag of a file begins so. A root further on in a
+# record follows the end of a page, as in a file made of two dumps.
+FILE_HEADER = r"^\x{FEFF}?\s*(<\?xml[^>]*>\s*)?<mediawiki"
+
 # Page header and revision elements as parsed from the XML; the timestamp
 # stays text so that one bad value never nulls its neighbours.
 PAGE_HEADER_DDL = "id BIGINT, ns INT, title STRING"
@@ -82,7 +86,7 @@ def _page_fragments(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
 def mark_page_fragments(frags: DataFrame) -> DataFrame:
     """Flag which ``<page>``-cut records are pages and which of those are complete."""
-    is_header = F.col("frag").contains("<mediawiki")
+    is_header = F.col("frag").rlike(FILE_HEADER)
     return frags.withColumn("_is_page", ~is_header).withColumn(
         "is_complete", ~is_header & F.col("frag").contains(PAGE_CLOSE)
     )
@@ -120,10 +124,15 @@ def count_dump_pages(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 
 
 def count_marked_pages(marked: DataFrame) -> DataFrame:
-    """Whole and cut-off page counts per file from marked records."""
+    """Whole and cut-off page counts per file from marked records.
+
+    A file has one record more than it has page tags, whatever stands before
+    the first.
+    """
+    n = F.count_if(F.col("is_complete"))
     return marked.groupBy("source_file").agg(
-        F.count_if(F.col("is_complete")).cast("long").alias("n"),
-        F.count_if(F.col("_is_page") & ~F.col("is_complete")).cast("long").alias("n_incomplete"),
+        n.cast("long").alias("n"),
+        F.greatest(F.count(F.lit(1)) - 1 - n, F.lit(0)).cast("long").alias("n_incomplete"),
     )
 
 
@@ -187,12 +196,11 @@ def page_documents(numbered: DataFrame) -> DataFrame:
 def write_page_documents(documents: DataFrame, path: str, mode: str = "error") -> None:
     """Write one XML document per page, in a folder named after the page.
 
-    The documents are hash-partitioned by name so each task writes whole
-    documents; the name is the partition directory.
+    Each row is a whole document, so no text is shuffled; the name is the
+    partition directory.
     """
     (
-        documents.repartition("page_name")
-        .select(
+        documents.select(
             "page_name",
             # The text writer ends every record with a newline itself.
             F.expr("substring(document, 1, length(document) - 1)").alias("document"),
@@ -274,7 +282,7 @@ def _revision_fragments(spark: SparkSession, paths: str | Sequence[str]) -> Data
     closing of its page, the headers of following pages, or both.
     """
     frags = read_fragments(spark, paths, REV_OPEN)
-    first = F.col("frag").contains("<mediawiki")
+    first = F.col("frag").rlike(FILE_HEADER)
     has_rev = ~first & F.col("frag").contains(REV_CLOSE)
     tail = F.when(has_rev, F.substring_index("frag", REV_CLOSE, -1)).otherwise(F.col("frag"))
     rev_xml = F.concat(F.lit(REV_OPEN), F.substring_index("frag", REV_CLOSE, 1), F.lit(REV_CLOSE))

@@ -161,3 +161,18 @@ def test_credentials_come_from_the_environment(monkeypatch):
     assert props == {"user": "reader", "password": "not-a-real-secret", "driver": "org.example.Driver"}
     monkeypatch.delenv("REVLIFE_DB_PASSWORD")
     assert "password" not in jdbc_properties()
+
+
+def test_file_of_two_joined_dumps_keeps_every_page(spark, workdir):
+    d = _dir(workdir, "joined")
+    write_text(os.path.join(d, "two.xml"), ODD_PAGE + ODD_PAGE)
+    write_text(os.path.join(d, "none.xml"), "no pages here\n")
+    write_text(os.path.join(d, "bare.xml"), "<page><title>T</title><ns>0</ns><id>9</id></page>\n")
+    one = _dir(workdir, "one")
+    write_text(os.path.join(one, "one.xml"), ODD_PAGE)
+    count = lambda read: (read(spark, os.path.join(d, "two.xml")).count(), read(spark, one).count())
+    for read in (dumps.split_pages, dumps.read_dump_pages, dumps.dump_revisions_flat):
+        both, single = count(read)
+        assert both == 2 * single > 0, read.__name__
+    counts = {r.source_file: (r.n, r.n_incomplete) for r in dumps.count_dump_pages(spark, d).collect()}
+    assert counts["none.xml"] == (0, 0) and counts["bare.xml"] == (1, 0) and counts["two.xml"][1] == 0
