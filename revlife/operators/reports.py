@@ -148,7 +148,8 @@ def flag_bad_actors(
     revisions and their mean lifetime is at most ``max_avg_seconds``; by
     default that threshold is the ``quantile`` of the mean lifetime over
     contributors with enough revisions, computed once as a scalar subquery.
-    Each row carries the threshold used and ``is_bad_actor``.
+    Each row carries the threshold used and ``is_bad_actor``. The NULL name
+    pools all deleted contributors and is never flagged.
     """
     eligible = F.col("score_count") >= F.lit(min_count)
     if max_avg_seconds is None:
@@ -163,7 +164,7 @@ def flag_bad_actors(
     return with_cut.select(
         *SCORE_COLUMNS,
         threshold.alias("threshold_avg"),
-        F.coalesce(eligible & (F.col("score_avg") <= threshold), F.lit(False)).alias(
+        F.coalesce(F.col("contributor").isNotNull() & eligible & (F.col("score_avg") <= threshold), F.lit(False)).alias(
             "is_bad_actor"
         ),
     )

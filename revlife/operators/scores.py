@@ -84,9 +84,9 @@ def monthly_scores(lifetimes: DataFrame) -> DataFrame:
     their earlier ones is changing behaviour; revisions without a time are
     left out. Names pool both registration flags, as in the overall scores.
     """
-    timed = lifetimes.where(F.col("start_s").isNotNull()).withColumn(
-        "month", F.date_trunc("month", F.timestamp_seconds("start_s"))
-    )
+    day = F.date_from_unix_date(F.floor(F.col("start_s") / 86400).cast("int"))  # in UTC whatever the session's zone
+    month = F.timestamp_seconds(F.unix_date(F.trunc(day, "month")).cast("long") * 86400)
+    timed = lifetimes.where(F.col("start_s").isNotNull()).withColumn("month", month)
     return timed.groupBy("contributor", "month").agg(*_score_aggregates())
 
 

@@ -47,10 +47,10 @@ def _score_rows(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT_SNAP
 def score_contributors(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT_SNAPSHOT_S) -> DataFrame:
     """The flagship: each contributor's total, mean and count of article lifetimes, ordered.
 
-    Every dataset root is read. Store the result with
-    :func:`revlife.plans.jobs.write_score_table`.
+    Every dataset root is read. The ordered table is stored under the
+    checkpoint folder and returned as read back from there.
     """
-    return scores.order_scores(_score_rows(spark, folder, snapshot_s))
+    return scores.order_scores(materialize(scores.order_scores(_score_rows(spark, folder, snapshot_s)), "score-table"))
 
 
 def revision_lifetimes(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT_SNAPSHOT_S) -> DataFrame:
@@ -154,13 +154,13 @@ def future_revisions(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT
 def validate_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine rows for article revisions with defects, one per defect.
 
-    Store them with :func:`revlife.plans.jobs.write_quarantine`; scoring
-    keeps reading the unchanged page table.
+    They are stored in a table of their own under the checkpoint folder and
+    returned from there; scoring keeps reading the unchanged page table.
     """
     pages = stored_pages(spark, folder)
     arts = revisions.explode_revisions(revisions.filter_namespace(pages))
     every = revisions.explode_revisions(pages)
-    return quality.validate_revisions(arts, every)
+    return materialize(quality.validate_revisions(arts, every), "revision-quarantine")
 
 
 def dual_flag_contributors(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,10 +308,14 @@ def scores_all_namespaces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_feed_into_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The page table with the change feed's revisions merged in by page id."""
+    """The page table with the change feed's revisions merged in by page id.
+
+    The merged table is stored as a new version under the checkpoint folder
+    and returned as read back; the table it was made from stays as it is.
+    """
     pages = stored_pages(spark, folder, with_text=True)
     feed = spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, "revision_feed"))
-    return merge_pages(pages, feed)
+    return materialize(merge_pages(pages, feed), "merged-pages")
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
