@@ -30,6 +30,7 @@ ARCHIVE_BYTES = 1_000_000_000
 # Ranges at most this far apart are read together, up to READ_BYTES at a time.
 GAP_BYTES = 64_000
 READ_BYTES = 16_000_000
+TASK_BYTES = 64_000_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 INDEX = "id bigint, url string, file string, offset bigint, length bigint, payload_digest string, record_type string"
@@ -152,5 +153,8 @@ def read_records(index: DataFrame) -> DataFrame:
     (bare base32 SHA-1) and payload. For a revisit, size and digest are those
     of the payload it refers to, and payload is null.
     """
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Index rows are small and the records behind them are not: tasks are dealt out by the bytes to read.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(_read, RECORDS)
