@@ -94,14 +94,14 @@ def find_passages(documents: DataFrame, terms: DataFrame, id_col: str = "doc_id"
     return found.where(F.col("found") >= needed).select("doc", "passage", "start", "size", "found")
 
 
-def contaminated_documents(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", window: int = 13, least_share: float = 0.05) -> DataFrame:
+def contaminated_documents(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", window: int = 13, one_in: int = 20) -> DataFrame:
     """How much of each document is passages of test items.
 
     Returns one row per document with an id: the id, n_words, n_hit (words
     inside any occurrence of a passage), n_items (items with an occurring
     passage), items_sha256 (SHA-256 of their ids, sorted as strings and joined
-    by commas) and contaminated (words are hit, and they are at least
-    ``least_share`` of all). Null and empty texts have no words. Rows that
+    by commas) and contaminated (words are hit, and they are at least one
+    in ``one_in``). Null and empty texts have no words. Rows that
     share an id are read as one document, and each gets its row.
     """
     terms, holders = test_passages(items, item_id_col, item_text_col, window)
@@ -121,5 +121,5 @@ def contaminated_documents(documents: DataFrame, items: DataFrame, id_col: str =
         n_hit.alias("n_hit"),
         F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
-        ((n_hit > 0) & (n_hit >= F.lit(least_share) * F.col("n_words"))).alias("contaminated"),
+        ((n_hit > 0) & (n_hit * one_in >= F.col("n_words"))).alias("contaminated"),
     )

@@ -50,6 +50,14 @@ def test_equals_literal_reading(spark):
     assert len({w[1] for w in wanted.values()}) > 5
 
 
+def test_share_is_exact(spark):
+    """7 of 140 words are one in twenty."""
+    items = spark.createDataFrame([(1, "a b c d e f g")], "item_id int, text string")
+    rows = [(1, "a b c d e f g " + "x " * 133), (2, "a b c d e f g " + "x " * 134)]
+    found = contamination.contaminated_documents(spark.createDataFrame(rows, "doc_id int, text string"), items)
+    assert {r.doc_id: r.contaminated for r in found.collect()} == {1: True, 2: False}
+
+
 def test_proximity_matches(spark):
     items = spark.createDataFrame([(1, "one two three four five six seven eight")], "item_id int, text string")
     terms, _ = contamination.test_passages(items)
