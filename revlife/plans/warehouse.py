@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlife.functions import live_seconds
-from revlife.operators import lineage, quality, reports, revisions, scores
+from revlife.operators import contributions, lineage, prediction, quality, reports, revisions, scores
 from revlife.operators.merge import merge_feed_into_pages as merge_pages
 from revlife.operators.successors import match_successor
 from revlife.operators.successors import match_successor_by_parent as parent_pairs
@@ -266,6 +266,25 @@ def flag_bad_actors(spark: SparkSession, folder: str) -> DataFrame:
     return reports.flag_bad_actors(_score_rows(spark, folder))
 
 
+def contributor_revert_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each contributor's article edits that others undid by restoring an earlier text."""
+    return contributions.revert_rates(stored_pages(spark, folder, with_text=True))
+
+
+def contributor_text_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the words each contributor brought into articles that the latest text still holds."""
+    return contributions.text_survival(stored_pages(spark, folder, with_text=True))
+
+
+# 2018-01-01 UTC: edits before it are learned from, later ones are predicted.
+PREDICT_SINCE_S = 1_514_764_800
+
+
+def predict_short_lived_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each article edit since 2018 is to be replaced within a day, learned from those before."""
+    return prediction.predict_short_lived(stored_pages(spark, folder), PREDICT_SINCE_S)
+
+
 def revision_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Root revision and depth of each article revision in its edit tree."""
     return lineage.revision_lineage(_article_revisions(spark, folder))

@@ -320,6 +320,35 @@ def read_scores(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def maintain_edit_scores(revisions: DataFrame, scores: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write each new article edit with its contributor's stored mean lifetime and count.
+
+    ``scores`` is the stored score table, which may hold a row per
+    registration flag of a name. Only the names of a micro-batch are looked
+    up. The NULL name pools unrelated contributors and gets no scores.
+    """
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        edits = batch.where(F.col("ns") == 0).select("revision_id", "page_id", "ts", contributor_name("username", "ip").alias("contributor"))
+        names = edits.where(F.col("contributor").isNotNull()).select("contributor").distinct()
+        known = join_checked(scores, names, "contributor", "left_semi").groupBy("contributor").agg(
+            F.max("score_avg").alias("score_avg"), F.max("score_count").alias("score_count")
+        )
+        write_batch(join_checked(edits, known, "contributor", "left"), batch_id, out)
+
+    return _start(revisions, checkpoint, commit, "append", available_now)
+
+
+EDIT_SCORE_DDL = (
+    "revision_id BIGINT, page_id BIGINT, ts TIMESTAMP, contributor STRING, "
+    "score_avg DOUBLE, score_count BIGINT, batch_id BIGINT"
+)
+
+
+def read_edit_scores(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(EDIT_SCORE_DDL).parquet(out).drop("batch_id")
+
+
 SEEN_DDL = "revision_id BIGINT, batch_id BIGINT"
 QUARANTINE_DDL = "revision_id BIGINT, arrived_at TIMESTAMP, reason STRING, batch_id BIGINT"
 
