@@ -27,7 +27,14 @@ def metric_column(metric: str) -> str:
         raise ValueError(f"unknown metric {metric!r}; expected one of Sum, Avg, Count") from None
 
 
-def _score_aggregates():
+def _score_aggregates(lives: str | None = None):
+    if lives:
+        total, n = F.sum("live_seconds"), F.sum(F.when(F.col("live_seconds").isNotNull(), F.col(lives)).otherwise(0))
+        return [
+            total.cast("long").alias("score_sum"),
+            (total.cast("double") / F.nullif(n, F.lit(0))).alias("score_avg"),
+            n.alias("score_count"),
+        ]
     return [
         F.sum("live_seconds").cast("long").alias("score_sum"),
         F.avg("live_seconds").alias("score_avg"),
@@ -39,6 +46,7 @@ def contributor_scores(
     lifetimes: DataFrame,
     split_by_registration: bool = False,
     keys: tuple[str, ...] = (),
+    lives: str | None = None,
 ) -> DataFrame:
     """Sum, mean and count of lifetimes per contributor name.
 
@@ -46,18 +54,19 @@ def contributor_scores(
     row for each registration flag it was used with, both carrying the pooled
     scores. With ``split_by_registration`` the two uses are scored apart.
     NULL lifetimes are skipped; a NULL name is one contributor. ``keys`` adds
-    leading grouping columns, such as the dataset root.
+    leading grouping columns, such as the dataset root. ``lives`` names a
+    column with the number of lifetimes that ``live_seconds`` adds up.
 
     A group-by with partial aggregation combines rows before the shuffle, so
     a contributor with a third of all revisions still sends one row per task.
     """
     group = [*keys, "contributor"]
     if split_by_registration:
-        return lifetimes.groupBy(*group, "is_registered").agg(*_score_aggregates()).select(
+        return lifetimes.groupBy(*group, "is_registered").agg(*_score_aggregates(lives)).select(
             *keys, *SCORE_COLUMNS
         )
     pooled = lifetimes.groupBy(*group).agg(
-        *_score_aggregates(),
+        *_score_aggregates(lives),
         F.max(F.col("is_registered").cast("int")).alias("_any_reg"),
         F.min(F.col("is_registered").cast("int")).alias("_any_anon"),
     )

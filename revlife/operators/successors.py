@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlife.functions import live_seconds
 from revlife.schemas import DEFAULT_SNAPSHOT_S
+from revlife.session import materialize
 
 # Above this many revisions a page is split into ordered chunks, so one
 # window task never has to sort a whole hot page.
@@ -32,43 +33,35 @@ def order_key() -> Column:
     )
 
 
-def _hot_pages(keyed: DataFrame, group: list[str], max_group_rows: int) -> DataFrame:
-    """The pages holding more than ``max_group_rows`` rows, with what splits them.
+def _hot_pages(keyed: DataFrame, group: list[str], max_group_rows: int) -> DataFrame | None:
+    """The pages holding more than ``max_group_rows`` rows, with what splits them; None without any.
 
-    One partial aggregation per page counts the rows and keeps two small
-    samples of order keys: a hash-chosen set (the same however the input is
-    partitioned, copies of one key kept once), whose every
-    ``SAMPLES_PER_CHUNK``-th key starts a chunk; and a positional sample in
-    which a key shared by very many rows, such as thousands of copies of one
-    revision, shows up again and again. Only pages that must be chunked
-    need their copy groups found: in any other page the whole page already
-    fits one window task. The result has at most rows / max_group_rows
-    pages and boundaries and twice that many hot keys, which bounds what is
-    broadcast.
+    Counting rows per page reads the page column alone. Only hot pages are
+    then sampled: every ``SAMPLES_PER_CHUNK``-th of a hash-chosen set of
+    order keys starts a chunk, and a key shared by very many rows, such as
+    thousands of copies of one revision, recurs in a random sample of rows.
+    In any other page the whole page already fits one window task.
+
+    The result has at most rows / max_group_rows pages and boundaries and
+    twice that many hot keys, which bounds what is broadcast. It is written
+    and read back: a sample drawn again after a lost executor could differ,
+    and rows would be dropped or repeated between the branches that use it.
     """
+    large = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_group_rows).select(*group)
+    if large.isEmpty():
+        return None
+    large = materialize(large, "large-pages")
     frac = min(1.0, SAMPLES_PER_CHUNK / float(max_group_rows))
-    threshold = int(frac * _HASH_SPACE)
+    rows = keyed.join(F.broadcast(large), group)
     hashed = F.pmod(
         F.xxhash64(*[F.col(g) for g in group], F.col("start_s"), F.col("revision_id")),
         F.lit(_HASH_SPACE),
-    ) < F.lit(threshold)
-    marked = keyed.withColumn("_positional", F.rand(29) < F.lit(frac))
-    stats = marked.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.collect_set(F.when(hashed, F.col("_k"))).alias("_sample"),
-        F.collect_list(F.when(F.col("_positional"), F.col("_k"))).alias("_hits"),
-    )
-    every = SAMPLES_PER_CHUNK
-    return stats.where(F.col("_n") > max_group_rows).select(
-        *group,
-        F.array_distinct(
-            F.filter(F.array_sort("_sample"), lambda k, i: (i + 1) % every == 0)
-        ).alias("_bounds"),
-        F.filter(
-            F.array_distinct("_hits"),
-            lambda k: F.size(F.filter("_hits", lambda x: x == k)) >= F.lit(every // 2),
-        ).alias("_hot_keys"),
-    )
+    ) < F.lit(int(frac * _HASH_SPACE))
+    bounds = rows.where(hashed).groupBy(*group).agg(F.array_sort(F.collect_set("_k")).alias("_sample"))
+    bounds = bounds.select(*group, F.filter("_sample", lambda k, i: (i + 1) % SAMPLES_PER_CHUNK == 0).alias("_bounds"))
+    hits = rows.where(F.rand(29) < F.lit(frac)).groupBy(*group, "_k").agg(F.count(F.lit(1)).alias("_hits"))
+    keys = hits.where(F.col("_hits") >= SAMPLES_PER_CHUNK // 2).groupBy(*group).agg(F.collect_list("_k").alias("_hot_keys"))
+    return materialize(large.join(bounds, group, "left").join(keys, group, "left"), "hot-pages")
 
 
 def _collapse_copies(keyed: DataFrame, group: list[str], hot_keys: DataFrame) -> DataFrame:
@@ -131,8 +124,8 @@ def match_successor(
     adds ``next_id``, the id of that next revision. ``group`` may name several
     columns, such as a dataset root and the page id.
 
-    A small statistics job runs first and keeps its bounded result: the
-    pages with more than ``max_group_rows`` revisions. Without such pages
+    A small job first looks for pages with more than ``max_group_rows``
+    revisions. Without such pages
     each page is one window partition and nothing else is added to the plan.
     A hot page is cut into contiguous chunks at sampled order keys, each
     chunk is its own window partition, and a chunk's last revision takes its
@@ -148,9 +141,8 @@ def match_successor(
     limit = max_group_rows or DEFAULT_MAX_GROUP_ROWS
     group = [group] if isinstance(group, str) else list(group)
     keyed = revisions.withColumn("_k", order_key())
-    hot = _hot_pages(keyed, group, limit).cache()
-    if hot.limit(1).count() == 0:
-        hot.unpersist()
+    hot = _hot_pages(keyed, group, limit)
+    if hot is None:
         w = _page_window(group, [])
         out = keyed.withColumn("end_s", F.lead("start_s").over(w))
         if with_next_id:
@@ -236,3 +228,19 @@ def parent_lifetimes(revisions: DataFrame, snapshot_s: int = DEFAULT_SNAPSHOT_S)
     """Lifetimes through parent links: until each child, else until the snapshot."""
     matched = match_successor_by_parent(revisions, how="left")
     return matched.withColumn("live_seconds", live_seconds("start_s", "end_s", snapshot_s))
+
+
+def parent_lifetime_totals(revisions: DataFrame, snapshot_s: int = DEFAULT_SNAPSHOT_S) -> DataFrame:
+    """Each revision once, with its lifetimes through parent links added up.
+
+    ``live_seconds`` is their sum and ``n_lives`` their number. Children are
+    added up before the join, so copies of a page never multiply into pairs.
+    """
+    children = revisions.where(F.col("parent_id").isNotNull()).groupBy(
+        F.col("page_id").alias("_c_page"), F.col("parent_id").alias("_c_parent")
+    ).agg(F.count(F.lit(1)).alias("n_lives"), F.sum(F.coalesce("start_s", F.lit(snapshot_s))).alias("_ends"))
+    joined = revisions.join(
+        children, (F.col("page_id") == F.col("_c_page")) & (F.col("revision_id") == F.col("_c_parent")), "left"
+    ).withColumn("n_lives", F.coalesce("n_lives", F.lit(1)))
+    total = F.coalesce("_ends", F.lit(snapshot_s)) - F.col("n_lives") * F.col("start_s")
+    return joined.withColumn("live_seconds", total).drop("_c_page", "_c_parent", "_ends")

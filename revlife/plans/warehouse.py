@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from revlife.functions import live_seconds
 from revlife.operators import contributions, lineage, prediction, quality, reports, revisions, scores
 from revlife.operators.merge import merge_feed_into_pages as merge_pages
-from revlife.operators.successors import match_successor
+from revlife.operators.successors import match_successor, parent_lifetime_totals
 from revlife.operators.successors import match_successor_by_parent as parent_pairs
 from revlife.operators.successors import parent_lifetimes as parent_lifetime_rows
 from revlife.schemas import DEFAULT_SNAPSHOT_S, FEED_SCHEMA
@@ -317,7 +317,7 @@ def successor_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def scores_by_parent_links(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship scores over lifetimes measured through parent links."""
-    return scores.contributor_scores(parent_lifetime_rows(_article_revisions(spark, folder)))
+    return scores.contributor_scores(parent_lifetime_totals(_article_revisions(spark, folder)), lives="n_lives")
 
 
 def scores_all_namespaces(spark: SparkSession, folder: str) -> DataFrame:
