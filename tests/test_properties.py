@@ -71,7 +71,7 @@ def test_split_scores_equal_pooled_for_single_flag_names(spark, folder):
 
 
 def test_scoring_scan_skips_text_and_pushes_namespace(spark, folder):
-    plan = _plan(warehouse.score_contributors(spark, folder))
+    plan = _plan(warehouse._score_rows(spark, folder))  # before it is stored
     scan_lines = [line for line in plan.splitlines() if "FileScan parquet" in line or "ReadSchema" in line]
     assert scan_lines
     assert all("text:string" not in line for line in scan_lines)
