@@ -160,7 +160,7 @@ def _count(window: int):
                 spans.append((ids, starts, counts))
                 continue
             data = np.frombuffer(pa.decompress(row.column("packed")[0].as_buffer(), row.column("size")[0].as_py(), "zstd"), np.uint8)
-            ends = np.flatnonzero(data <= 32)
+            ends = np.flatnonzero((data == 32) | (data == 10))  # other control characters are parts of words
             words = split_words([data.tobytes()])
             first, second = word_hashes(words, 1), word_hashes(words, 2)
             last = np.flatnonzero(data[ends] == 10)  # last word of each packed string

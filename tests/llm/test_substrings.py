@@ -34,6 +34,8 @@ def made_up_texts():
             parts += rng.choice(passages) if rng.random() < 0.5 else [word() for _ in range(rng.randrange(1, 50))]
         rows.append((i * 3 - 20, "".join(p + rng.choice([" ", "\n", "\t  ", "\r\n"]) for p in parts)))
     rows += [(1000, None), (1001, ""), (1002, " \n "), (1003, "one"), (1004, "spam " * 500), (1005, rows[7][1]), (1006, rows[7][1]), (1007, "no break space " * 12)]
+    # Control characters inside words, made up for this test.
+    rows += [(2000 + i, " ".join([*passages[i % 8], f"a{c}b", c, f"{c}{i}", *passages[(i + 1) % 8] * 2])) for i, c in enumerate("\x00\x01\x08\x0e\x1b\x1c\x1f\x7f" * 2)]
     return rows
 
 
