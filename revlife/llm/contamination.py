@@ -54,14 +54,17 @@ def test_passages(items: DataFrame, id_col: str = "item_id", text_col: str = "te
 
 
 def build_index(documents: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Stored postings (term, doc, position) of the given terms (term, word, next) in all documents."""
+    """Stored postings (term, doc, position) of the given terms (term, word, next) in all documents.
+
+    A posting is stored once, however many rows repeat its document, because matches count postings.
+    """
     pairs, singles = terms.where("next IS NOT NULL"), terms.where("next IS NULL").select("term", "word")
     tokens = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.posexplode(_pairs(words_of(F.col(text_col)))).alias("position", "token"))
     tokens = tokens.select("doc", "position", F.col("token.word").alias("word"), F.col("token.next").alias("next"))
     postings = tokens.join(_small(pairs, MAX_BROADCAST_TERMS), ["word", "next"]).select("term", "doc", "position")
     if singles.count():
         postings = postings.union(tokens.join(_small(singles, MAX_BROADCAST_TERMS), "word").select("term", "doc", "position"))
-    return materialize(postings, "postings")
+    return materialize(postings.distinct(), "postings")
 
 
 def find_passages(documents: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text", slack: int = 0, share: float = 1.0) -> DataFrame:

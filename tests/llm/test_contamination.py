@@ -58,6 +58,14 @@ def test_share_is_exact(spark):
     assert {r.doc_id: r.contaminated for r in found.collect()} == {1: True, 2: False}
 
 
+def test_repeated_rows_are_one_document(spark):
+    """Five words of a passage are no match, however often their row is stored."""
+    items = spark.createDataFrame([(1, "a b c d e f g h i j k l m")], "item_id int, text string")
+    rows = [(1, "a b c d e and no more of it")] * 4 + [(2, "so a b c d e f g h i j k l m")] * 2 + [(i, "e f g h i j k l m") for i in range(3, 8)]
+    found = contamination.contaminated_documents(spark.createDataFrame(rows, "doc_id int, text string"), items).collect()
+    assert sorted((r.doc_id, r.n_hit, r.contaminated) for r in found) == [(1, 0, False)] * 4 + [(2, 13, True)] * 2 + [(i, 0, False) for i in range(3, 8)]
+
+
 def test_proximity_matches(spark):
     items = spark.createDataFrame([(1, "one two three four five six seven eight")], "item_id int, text string")
     terms, _ = contamination.test_passages(items)
