@@ -1,9 +1,10 @@
 """Language identification of whole texts, with spans where a text changes language.
 
-The script of a word narrows the languages it can be in. Within them a word
-is scored by its letter trigrams, counted from labelled texts. The best path
-through the words' scores, with a penalty for every change of language, labels
-the spans of a text; a text's language is that of most of its letters.
+The script of a word narrows the languages it can be in; a word in a script that
+no learned language uses is in none of them. Within them a word is scored by
+its letter trigrams, counted from labelled texts. The best path through the
+words' scores, with a penalty for every change of language, labels the spans of a
+text; a text's language is that of most of its letters.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ COMMON, LATIN, GREEK, CYRILLIC, ARMENIAN, HEBREW, ARABIC, INDIC, THAI, GEORGIAN,
 SCRIPT_RANGES = [
     (0x0000, COMMON), (0x0041, LATIN), (0x005B, COMMON), (0x0061, LATIN), (0x007B, COMMON), (0x00C0, LATIN), (0x02B0, COMMON),
     (0x0370, GREEK), (0x0400, CYRILLIC), (0x0530, ARMENIAN), (0x0590, HEBREW), (0x0600, ARABIC), (0x0780, OTHER), (0x08A0, ARABIC),
-    (0x0900, INDIC), (0x0E00, THAI), (0x0E80, OTHER), (0x10A0, GEORGIAN), (0x1100, HANGUL), (0x1200, OTHER), (0x1E00, LATIN),
-    (0x1F00, GREEK), (0x2000, COMMON), (0x2C00, OTHER), (0x3000, COMMON), (0x3040, KANA), (0x3100, OTHER), (0x3130, HANGUL),
-    (0x3190, OTHER), (0x3400, HAN), (0xA000, OTHER), (0xAC00, HANGUL), (0xD800, COMMON), (0xF900, HAN), (0xFB00, OTHER),
+    (0x0900, INDIC), (0x0E00, THAI), (0x0E80, OTHER), (0x10A0, GEORGIAN), (0x1100, HANGUL), (0x1200, OTHER), (0x1D00, LATIN),
+    (0x1DC0, COMMON), (0x1E00, LATIN), (0x1F00, GREEK), (0x2000, COMMON), (0x2C00, OTHER), (0x2C60, LATIN), (0x2C80, OTHER),
+    (0x2E00, COMMON), (0x2E80, HAN), (0x2FF0, COMMON), (0x3040, KANA), (0x3100, OTHER), (0x3130, HANGUL), (0x3190, OTHER),
+    (0x3200, COMMON), (0x3400, HAN), (0xA000, OTHER), (0xA720, LATIN), (0xA800, OTHER), (0xAC00, HANGUL), (0xD800, COMMON),
+    (0xF900, HAN), (0xFB00, LATIN), (0xFB07, OTHER), (0xFB1D, HEBREW), (0xFB50, ARABIC), (0xFE00, COMMON), (0xFE70, ARABIC),
+    (0xFEFF, COMMON), (0xFF21, LATIN), (0xFF3B, COMMON), (0xFF41, LATIN), (0xFF5B, COMMON), (0xFF66, KANA), (0xFFA0, HANGUL),
+    (0xFFE0, COMMON), (0x10000, OTHER), (0x1D000, COMMON), (0x1E000, OTHER), (0x1F000, COMMON), (0x20000, HAN), (0xE0000, COMMON),
 ]
 TRIGRAMS = 1 << 16
 CHUNK_BYTES = 2_500_000
@@ -44,7 +49,7 @@ class LanguageModel:
 
 
 def _letter_runs(texts: list[bytes]):
-    """Words as runs of letters, each followed by a space, with text index, trigrams by byte and script."""
+    """Words as runs of letters, each followed by a space, with text index, trigrams by byte, script and number of letters."""
     raw = np.frombuffer(b" " + b"\n".join([*texts, b""]), np.uint8)
     letter = (raw >= 0x80) | ((raw | 0x20) - np.uint8(97) < 26)
     after = np.zeros(len(raw), bool)
@@ -57,16 +62,17 @@ def _letter_runs(texts: list[bytes]):
     wide = data.astype(np.uint32)
     gram = ((wide[:-2] * 65537 + wide[1:-1] * 257 + wide[2:]) * np.uint32(2654435761)) >> np.uint32(16) if len(data) > 2 else np.zeros(0, np.uint32)
     point = wide.copy()
-    follow = np.concatenate([wide[1:], [32, 32]]) & 0x3F
+    follow = np.concatenate([wide[1:], np.full(3, 32, np.uint32)]) & 0x3F
     two, three, four = (data >= 0xC0) & (data < 0xE0), (data >= 0xE0) & (data < 0xF0), data >= 0xF0
     point[(data >= 0x80) & (data < 0xC0)] = 0
-    point[two] = (wide[two] & 0x1F) << 6 | follow[:-1][two]
-    point[three] = (wide[three] & 0x0F) << 12 | follow[:-1][three] << 6 | follow[1:][three]
-    point[four] = 0x3400  # supplementary planes: ideographs for the most part
+    point[two] = (wide[two] & 0x1F) << 6 | follow[:-2][two]
+    point[three] = (wide[three] & 0x0F) << 12 | follow[:-2][three] << 6 | follow[1:-1][three]
+    point[four] = (wide[four] & 0x07) << 18 | follow[:-2][four] << 12 | follow[1:-1][four] << 6 | follow[2:][four]
     begins, scripts = np.array(SCRIPT_RANGES).T
-    script = scripts[np.searchsorted(begins, point, "right") - 1]
+    script = scripts.astype(np.uint8)[np.searchsorted(begins.astype(np.uint32), point, "right") - 1]
+    letters = np.add.reduceat(script != COMMON, start, dtype=np.int64) if len(start) else np.zeros(0, int)
     script = np.maximum.reduceat(script, start) if len(start) else np.zeros(0, int)
-    return start, end, text, gram, script
+    return start, end, text, gram, script, letters
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +82,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, texts in text_chunks(batch, "text", CHUNK_BYTES):
             own = langs[row : row + len(texts)]
             for lang in sorted(set(own)):
-                start, _, _, gram, script = _letter_runs([t for t, x in zip(texts, own, strict=True) if x == lang])
+                start, _, _, gram, script, _ = _letter_runs([t for t, x in zip(texts, own, strict=True) if x == lang])
                 counts = np.concatenate([np.bincount(gram, minlength=TRIGRAMS), np.bincount(script, minlength=OTHER + 1)])
                 key = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(key), pa.string()), pa.array(key, pa.int32()), pa.array(counts[key], pa.int64())], ["lang", "key", "n"])
@@ -101,7 +107,6 @@ def train(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", max_
     scores = scores - scores.mean(1, keepdims=True) if languages else scores
     scores[table[:TRIGRAMS].sum(1) == 0] = 0
     written = scripts >= 0.01 * np.maximum(1, scripts.sum(0))
-    written[~written.any(1)] = True
     written[COMMON] = True
     return LanguageModel(languages, scores.astype(np.float32), written)
 
@@ -135,31 +140,36 @@ def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
 
     Returns, for each row: the id, lang_pred (a language of the model),
     score (the share of the text's letters in that language, from 0 to 1) and
-    spans (lang, first word, words), where words are runs of letters. Texts
-    that are null or have no letter, and all texts if the model has no
-    language, get ``und``, score 0 and no spans. ``with_row`` adds the source
+    spans (lang, first word, words), where words are runs of letters. Letters
+    in scripts that no language of the model is written in belong to none, and
+    their spans are ``und``. Texts that are null or have no other letter, and
+    all texts if the model has no language, get ``und``, score 0 and no spans. ``with_row`` adds the source
     row as the struct ``row``, which saves a join back to the documents.
     """
-    names = pa.array(model.languages, pa.string())
+    names = pa.array([*model.languages, UNDETERMINED], pa.string())
+    foreign = ~model.written.any(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
             for row, texts in text_chunks(batch, "text", CHUNK_BYTES):
-                start, end, text, gram, script = _letter_runs(texts)
+                start, end, text, gram, script, count = _letter_runs(texts)
                 words = np.zeros((len(start), len(model.languages)), np.float32)
                 for k in range(len(model.languages)):
                     total = np.zeros(len(gram) + 1)
                     np.cumsum(model.scores[:, k][gram], out=total[1:], dtype=np.float64)
                     words[:, k] = total[end - 1] - total[start - 1]  # trigrams from the space before to the space after
                 words[~model.written[script]] -= 100
+                words[foreign[script]] = 0  # says nothing about the words beside it
                 size = np.bincount(text, minlength=len(texts))
                 first = np.cumsum(size) - size
                 label = _best_path(words, first, size, penalty)
-                letters = np.bincount(text * len(model.languages) + label, end - start, len(texts) * len(model.languages)).reshape(len(texts), -1)
-                best = letters.argmax(1)
-                known = lettered[row : row + len(texts)] & (size > 0)
-                score = np.where(known, letters.max(1) / np.maximum(1, letters.sum(1)), 0.0)
+                label[foreign[script]] = len(model.languages)
+                letters = np.bincount(text * len(names) + label, count, len(texts) * len(names)).reshape(len(texts), -1)
+                best = letters[:, :-1].argmax(1)
+                most = letters[:, :-1].max(1)
+                known = lettered[row : row + len(texts)] & (most > 0)
+                score = np.where(known, most / np.maximum(1, letters.sum(1)), 0.0)
                 change = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (label[1:] != label[:-1]), [True]])) if len(text) else np.zeros(1, int)
                 begin = change[:-1][known[text[change[:-1]]]]
                 length = np.diff(change)[known[text[change[:-1]]]]

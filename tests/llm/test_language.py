@@ -45,6 +45,17 @@ def test_spans_of_mixed_text(spark, model):
     assert abs(row.spans[1].start - len(SAMPLES["en"].split())) <= 1
 
 
+def test_unlearned_scripts_are_in_no_language(spark, model):
+    arabic, chinese = "كان النهر واسعا والطقس باردا", "河很宽天气变冷了"
+    texts = [arabic, chinese, f"{SAMPLES['en']} {arabic}", f"the shore {arabic}", "the weather 😀😀😀😀😀😀😀 was ﬁne", "the 𠀀𠀀𠀀"]
+    rows = language.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows] == ["und", "und", "en", "en", "en", "en"]
+    assert [s.lang for s in rows[2].spans] == ["en", "und"]
+    share = lambda latin, text: latin / sum(c.isalpha() for c in text)
+    wanted = [0, 0, *(share(sum(c.isascii() and c.isalpha() for c in t), t) for t in texts[2:4]), 1, 0.5]
+    assert [r.score for r in rows] == pytest.approx(wanted)
+
+
 def test_best_path_equals_every_path():
     from itertools import product
 
