@@ -1,52 +1,59 @@
 """Recognise licences in texts by their sentences.
 
 A text that speaks of a licence is cut into sentences, and each sentence that is
-known gets its identifier. The sequence of identifiers is then matched against
+known gets its identifiers. The sequence of identifiers is then matched against
 ordered rules; a rule takes the sentences it matches, so that the three sentences
 of one notice are one licence and a longer rule goes before a shorter.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences: identifier, and a pattern found in the sentence in lower case with single spaces and without other signs than . + -
+# The words before the name of a licence that applies; other licences may stand between.
+UNDER = r"\b(licensed|released|distributed|available) under\b.*\b"
+NC, ND, SA = r"[ -]?non-?commercial", r"[ -]?no-?deriv", r"[ -]?share-?alike"
+
+# Known sentences: identifier, and a pattern found in the sentence in lower case with single spaces and without other signs
+# than . + - where the noun licence is L, so that [^L]* looks for a version no further than the next licence.
 SENTENCES = [
-    ("ApacheNotice", r"licensed under the apache licen[cs]e version 2"),
-    ("ApacheComply", r"you may not use this file except in compliance with the licen[cs]e"),
-    ("ApacheCopy", r"you may obtain a copy of the licen[cs]e at"),
-    ("ApacheAsIs", r"distributed under the licen[cs]e is distributed on an as is basis"),
-    ("MitReference", r"(released|licensed|distributed|available) under the (terms of the )?(mit|expat) licen[cs]e"),
+    ("ApacheNotice", UNDER + r"apache[ -](software )?(L )?(version |v)?2"),
+    ("ApacheComply", r"you may not use this file except in compliance with the L"),
+    ("ApacheCopy", r"you may obtain a copy of the L at"),
+    ("ApacheAsIs", r"distributed under the L is distributed on an as is basis"),
+    ("MitReference", UNDER + r"(mit|expat) L|\blicensed under (.*(\b(or|and)|[0-9]) )?((either|both) )?(of )?(the )?(mit|expat)\b"),
     ("MitGrant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("MitInclude", r"above copyright notice and this permission notice shall be included"),
     ("MitAsIs", r"the software is provided as is without warranty of any kind"),
     ("IscGrant", r"permission to use copy modify and or distribute this software for any purpose with or without fee"),
-    ("BsdReference3", r"under (the|a) (terms of the )?(3-clause|new|revised|modified) bsd licen[cs]e"),
-    ("BsdReference2", r"under (the|a) (terms of the )?(2-clause|simplified) bsd licen[cs]e"),
+    ("BsdReference3", r"\bunder\b.*\b((3-clause|new|revised|modified) bsd|bsd 3-clause) L"),
+    ("BsdReference2", r"\bunder\b.*\b((2-clause|simplified) bsd|bsd 2-clause) L"),
     ("BsdGrant", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("BsdSource", r"redistributions of source code must retain the above copyright notice"),
     ("BsdBinary", r"redistributions in binary form must reproduce the above copyright notice"),
     ("BsdEndorse", r"neither the names? of .* may be used to endorse or promote products"),
-    ("Agpl3", r"gnu affero general public licen[cs]e.*\b(version|v) ?3"),
-    ("Lgpl3", r"gnu lesser general public licen[cs]e.*\b(version|v) ?3"),
-    ("Lgpl21", r"gnu (lesser|library) general public licen[cs]e.*\b(version|v) ?2"),
-    ("Gpl3", r"gnu general public licen[cs]e.*\b(version|v) ?3|\bgpl ?-?v?3"),
-    ("Gpl2", r"gnu general public licen[cs]e.*\b(version|v) ?2|\bgpl ?-?v?2"),
-    ("Mpl2", r"mozilla public licen[cs]e.*\b(version|v)\.? ?2"),
-    ("Epl2", r"eclipse public licen[cs]e.*\b(version|v)\.? ?2"),
-    ("CcByNcNd", r"\bcc[ -]by-nc-nd\b|creative commons attribution-?noncommercial-?noderiv"),
-    ("CcByNcSa", r"\bcc[ -]by-nc-sa\b|creative commons attribution-?noncommercial-?sharealike"),
-    ("CcByNc", r"\bcc[ -]by-nc\b|creative commons attribution-?noncommercial"),
-    ("CcByNd", r"\bcc[ -]by-nd\b|creative commons attribution-?noderiv"),
-    ("CcBySa", r"\bcc[ -]by-sa\b|creative commons attribution-?sharealike"),
-    ("CcBy", r"\bcc[ -]by\b|creative commons attribution"),
+    ("Agpl3", r"gnu affero general public L[^L]*\b(version|v) ?3|\bagpl[ -]?(version |v)?3"),
+    ("Lgpl3", r"gnu lesser general public L[^L]*\b(version|v) ?3|\blgpl[ -]?(version |v)?3"),
+    ("Lgpl21", r"gnu (lesser|library) general public L[^L]*\b(version|v) ?2|\blgpl[ -]?(version |v)?2"),
+    ("Gpl3", r"gnu general public L[^L]*\b(version|v) ?3|\bgpl[ -]*(version |v)?3"),
+    ("Gpl2", r"gnu general public L[^L]*\b(version|v) ?2|\bgpl[ -]*(version |v)?2"),
+    ("Mpl2", r"mozilla public L[^L]*\b(version|v)\.? ?2"),
+    ("Epl2", r"eclipse public L[^L]*\b(version|v)\.? ?2"),
+    ("CcByNcNd", rf"\bcc[ -]by[ -]nc[ -]nd\b|creative commons attribution{NC}{ND}"),
+    ("CcByNcSa", rf"\bcc[ -]by[ -]nc[ -]sa\b|creative commons attribution{NC}{SA}"),
+    ("CcByNc", rf"\bcc[ -]by[ -]nc\b(?![ -](nd|sa)\b)|creative commons attribution{NC}(?!{ND}|{SA})"),
+    ("CcByNd", rf"\bcc[ -]by[ -]nd\b|creative commons attribution{ND}"),
+    ("CcBySa", rf"\bcc[ -]by[ -]sa\b|creative commons attribution{SA}"),
+    ("CcBy", rf"\bcc[ -]by\b(?![ -](nc|nd|sa)\b)|creative commons attribution(?!{NC}|{ND}|{SA})"),
     ("Cc0", r"\bcc0\b|creative commons zero"),
     ("PublicDomain", r"(released into|dedicated to|is in) the public domain"),
-    ("Unlisted", r"\b(licensed|released|distributed|available) under\b.*\blicen[cs]e|\blicensed under\b|\bspdx-licen[cs]e-identifier\b"),
 ]
+# A sentence that states a licence, but none of the above.
+UNLISTED = ("Unlisted", r"\b(licensed|released|distributed|available) under\b.*L\b|\blicensed under\b")
 
 # Rules in order: the licence, and the sentences that state it, in sequence.
 RULES = [
@@ -78,37 +85,60 @@ RULES = [
     ("unlisted", ["Unlisted"]),
 ]
 
-# Every known sentence holds one of these in lower case.
-HINTS = ["licen", "permission", "redistribution", "warranty", "endorse", "public domain", "creative commons", "cc0", "cc by", "cc-by", "gpl"]
+# A tag with an expression of licence names, as in ``SPDX-License-Identifier: MIT OR Apache-2.0``.
+TAG = r"(?i)\bspdx-licen[cs]e-identifier:[ \t]*([(\w][\w.+()-]*(?:[ \t]+(?:and|or|with)[ \t]+[\w.+()-]+){0,99})"
+
+# Every known sentence holds one of these once it is in plain form.
+HINTS = ["licen", "permission", "redistribution", "warranty", "endorse", "public domain", "creative commons", "cc0", "cc by", "cc-by", "gpl", "bsd"]
 SENTENCE_END = r"(?<!\b[vV])[.!?;:]+[\"')\]]*(?:\s+|$)|\n\s*\n"
 
 
-def _hinted(text: Column) -> Column:
-    lowered = F.lower(text)
-    return reduce(lambda a, b: a | b, [lowered.contains(h) for h in HINTS])
+def _plain(text: Column) -> Column:
+    """Lower case with single spaces and without other signs than . + -"""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^a-z0-9.+-]+", " "))
+
+
+def _hinted(plain: Column) -> Column:
+    return reduce(lambda a, b: a | b, [plain.contains(h) for h in HINTS])
+
+
+def _identify(plain: Column) -> Column:
+    """Identifiers of all known sentences that a sentence in plain form holds."""
+    noun = F.array(F.regexp_replace(plain, r"\blicen[cs]es?\b", "L"))
+    known = lambda x: F.array_compact(F.array(*[F.when(x.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES]))
+    other = lambda x: F.when(x.rlike(UNLISTED[1]), F.array(F.lit(UNLISTED[0]))).otherwise(F.array().cast("array<string>"))
+    found = F.flatten(F.transform(noun, known))
+    return F.when(_hinted(plain), F.when(F.size(found) > 0, found).otherwise(F.flatten(F.transform(noun, other)))).otherwise(F.array().cast("array<string>"))
 
 
-def _identify(sentence: Column) -> Column:
-    """Identifier of a sentence, or the empty string."""
-    plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9.+-]+", " "))
-    known = reduce(lambda other, s: F.when(plain.rlike(s[1]), F.lit(s[0])).otherwise(other), reversed(SENTENCES), F.lit(""))
-    return F.when(_hinted(sentence), known).otherwise(F.lit(""))
+def _tagged(text: Column) -> Column:
+    """Licences that tags name; a name that the rules don't have is ``unlisted``."""
+    expressions = F.regexp_extract_all(text, F.lit(TAG), 1)
+    # An exception, after WITH, is no licence.
+    names = F.flatten(F.transform(expressions, lambda e: F.split(F.regexp_replace(F.regexp_replace(F.lower(e), r"\s+with\s+[^\s()]+", ""), "[()]", ""), r"\s+(?:and|or)\s+")))
+    listed = dict.fromkeys(licence for licence, _ in RULES)
+    bare = lambda name: F.regexp_replace(name, r"\.+$|(-only|-or-later|\+)\.*$", "")
+    pick = lambda name: reduce(lambda other, x: F.when(name.rlike(f"^{re.escape(x.lower())}(-[0-9.]+)?$"), F.lit(x)).otherwise(other), listed, F.lit("unlisted"))
+    return F.transform(F.transform(names, bare), pick)
 
 
 def find_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licences that each row's whole text states.
 
     Returns the id, sentences (identifiers of the known sentences, in order)
-    and licences (distinct names, sorted; ``unlisted`` for a licence the rules
-    don't name). Null and empty texts and texts without a known sentence have
-    neither.
+    and licences (distinct names, sorted; ``unlisted`` for a sentence or tag
+    whose licence the rules don't name). A sentence can state several. Null and
+    empty texts and texts without a known sentence or tag have neither.
     """
     text = F.col(text_col)
-    found = F.array_remove(F.transform(F.split(text, SENTENCE_END), _identify), "")
-    found = F.when(_hinted(text), found).otherwise(F.array().cast("array<string>"))
-    rows = documents.select(F.col(id_col), found.alias("sentences"))
+    none = F.array().cast("array<string>")
+    hinted = _hinted(_plain(text))
+    untagged = F.regexp_replace(text, TAG, "\n\n")
+    found = F.when(hinted, F.flatten(F.transform(F.transform(F.split(untagged, SENTENCE_END), _plain), _identify))).otherwise(none)
+    tagged = F.when(F.lower(text).contains("-identifier:"), _tagged(text)).otherwise(none)
+    rows = documents.select(F.col(id_col), found.alias("sentences"), tagged.alias("tagged"))
     stated = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     for licence, sequence in RULES:
         stated = F.regexp_replace(stated, f" {'  '.join(sequence)} ", f" #{licence} ")
     names = F.regexp_extract_all(stated, F.lit(r"#(\S+)"), 1)
-    return rows.select(id_col, "sentences", F.when(F.size("sentences") > 0, F.array_sort(F.array_distinct(names))).otherwise(F.array().cast("array<string>")).alias("licences"))
+    return rows.select(id_col, "sentences", F.array_sort(F.array_distinct(F.concat(names, "tagged"))).alias("licences"))

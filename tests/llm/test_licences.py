@@ -1,4 +1,4 @@
-from revlife.llm.licences import RULES, SENTENCES, find_licences
+from revlife.llm.licences import RULES, SENTENCES, UNLISTED, find_licences
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
  * of this software, to deal in it without restriction: The above copyright notice and this permission
@@ -16,6 +16,14 @@ CASES = {
     BSD + " Neither the name of the owner nor its contributors may be used to endorse or promote products.": ["BSD-3-Clause"],
     MIT + "\n\n" + BSD + " Licensed under the Mozilla Public License, v. 2.0": ["BSD-2-Clause", "MIT", "MPL-2.0"],
     "Released under the Old Harbour License.": ["unlisted"],
+    "It is released under the MIT License and the GPL v2.": ["GPL-2.0", "MIT"],
+    "Released under the GPL v2 and the MIT License": ["GPL-2.0", "MIT"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license": ["Apache-2.0", "MIT"],
+    "Under the GNU Lesser General Public License, version 3, and the GNU General Public License, version 2": ["GPL-2.0", "LGPL-3.0"],
+    "// SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+    "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR CC-BY-NC-4.0) AND Zlib. More": ["CC-BY-NC", "GPL-2.0", "unlisted"],
+    "released into the public\ndomain": ["public-domain"],
+    "The pictures are CC_BY 4.0": ["CC-BY"],
     "She has a driving licence and asked for permission.": [],
     "The software is sold as is.": [],
     "": [],
@@ -32,4 +40,4 @@ def test_known_texts(spark):
 
 
 def test_every_rule_uses_known_sentences():
-    assert {s for _, sequence in RULES for s in sequence} <= {name for name, _ in SENTENCES}
+    assert {s for _, sequence in RULES for s in sequence} <= {name for name, _ in [*SENTENCES, UNLISTED]}
