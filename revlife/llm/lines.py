@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from revlife.session import materialize
 
 BLANKS = " \t\r\f\v"
+# Scripts written without spaces: two letters of the first kind, or four of the second, count as a word.
+IDEOGRAPHS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー"
+SPACELESS = r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
 
 
 def _name(*parts: Column) -> Column:
@@ -32,6 +35,13 @@ def _name(*parts: Column) -> Column:
     return F.unhex(F.md5(F.concat(*parts)))
 
 
+def _weight(line: Column, enough: int) -> Column:
+    """Words of a line that isn't blank, counted up to ``enough``."""
+    count = lambda x: F.size(F.split(x, r"\s+"))
+    spaced = F.regexp_replace(line, f"([{IDEOGRAPHS}]{{2}}|[{SPACELESS}]{{4}})(?=[{IDEOGRAPHS}{SPACELESS}])", "$1 ")
+    return F.when(count(line) >= enough, F.lit(enough)).otherwise(F.least(count(spaced), F.lit(enough)))
+
+
 def repeated_runs(texts: DataFrame, min_words: int = 5) -> DataFrame:
     """Line ranges (id, first, last) of a table (id, text) that also occur earlier.
 
@@ -42,7 +52,7 @@ def repeated_runs(texts: DataFrame, min_words: int = 5) -> DataFrame:
     """
     line = F.btrim(F.col("line"), F.lit(BLANKS))
     lines = texts.where("id IS NOT NULL").select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select("id", "at", line.alias("line")).where("line <> ''")
-    lines = lines.select("id", "at", _name(F.col("line").cast("binary")).alias("name1"), F.least(F.size(F.split("line", r"\s+")), F.lit(min_words)).alias("words"))
+    lines = lines.select("id", "at", _name(F.col("line").cast("binary")).alias("name1"), _weight(F.col("line"), min_words).alias("words"))
     lines = lines.repartition("id").distinct()
     order = Window.partitionBy("id").orderBy("at")
     length = 1
@@ -75,7 +85,7 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     Returns the id, the text left (text), n_lines and n_removed for every row
     with an id. Earlier means a smaller id. Lines of fewer than ``min_words``
     words go only as part of a longer run, and blank lines with the run around
-    them. A null text stays null with no lines. Ids are taken to be unique;
+    them. Where a script has no spaces, words are counted by letters. A null text stays null with no lines. Ids are taken to be unique;
     rows that are repeated whole are read once and each get their result. The
     other columns of the source row are returned in the struct ``rest``.
     """

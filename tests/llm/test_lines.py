@@ -42,6 +42,13 @@ def test_equals_every_run_compared(spark, min_words):
     assert sum(r.n_removed for r in found) > 20
 
 
+def test_lines_without_spaces_have_words(spark):
+    long = ["河很宽，天气在他们到达对岸之前变冷了。", "川は広く、コンピューターは寒くなった。", "แม่น้ำกว้างและอากาศหนาวเย็นลง"]
+    rows = [(1, "\n".join(["第一章", *long, "one 河 two"])), *((2 + k, f"{x}\nnew {k}") for k, x in enumerate(long)), (8, "第一章\nother"), (9, "one 河 two\nmore")]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == dict(rows) | {2: "new 0", 3: "new 1", 4: "new 2"}
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "the same row is stored twice\nyes\nand keeps all of its lines"
     df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id int, text string")
