@@ -25,11 +25,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that an earlier document holds; documents with nothing left go.
 
-    ``n_chars`` is the length of the text that is left.
+    ``n_chars`` is the length of the text that is left. Rows without an id have
+    no place in the order of documents and stay as they are.
     """
     found = lines.remove_repeated_lines(docs).where("n_removed = 0 OR trim(text) <> ''")
     values = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") == 0, F.col("rest.n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)}
-    return found.select(*[values.get(c, F.col("rest").getField(c)).alias(c) for c in docs.columns])
+    cut = found.select(*[values.get(c, F.col("rest").getField(c)).alias(c) for c in docs.columns])
+    return cut.union(docs.where("doc_id IS NULL"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,3 +28,11 @@ def test_stages_keep_clean_documents(spark, workdir):
         assert stage(spark, docs.limit(0), folder).collect() == []
     assert {r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, folder).collect()} == {r[0] for r in rows} - {104}
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()} == {r[0] for r in rows} - {100, 101, 102}
+
+
+def test_line_stage_keeps_rows_without_id(spark, workdir):
+    text = "a line that is long enough to be cut"
+    rows = [(1, text, len(text)), (2, text, len(text)), (None, text, len(text)), (None, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    kept = [tuple(r) for r in corpus_pipeline.cut_repeated_lines(spark, docs, workdir).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], *rows[2:]], key=str)
