@@ -1,17 +1,15 @@
 """Delete runs of lines that occur earlier in the corpus.
 
-Every document is a sequence of line ids. Prefix doubling names the first 1, 2,
-4, ... lines of every suffix: the name of twice the length is made of a
-suffix's own name and the name of the suffix that many lines on. Suffixes whose
-names agree at a length stand together in a suffix array and share a prefix of
-at least that length, so a group of equal names is an interval of common
-prefixes. The first suffix of an interval keeps its lines, the others lose
-theirs; overlapping intervals add up to the maximal repeated runs.
-
-Names are 128-bit digests rather than ranks: they keep equal prefixes together
-as an order would, need no global sort, and deal hot lines out evenly. A run
-counts from ``min_words`` words on, which no run of lines needs more lines than
-that to reach, so doubling stops there.
+Every document is a sequence of line ids. Prefix doubling names the runs of 1, 2,
+4, ... lines from every line: the name of twice the length is made of a run's own
+name and the name of the run that many lines on. From each line, and to each line,
+the shortest run with ``min_words`` words is named. The first of equal runs keeps
+its lines, the others lose theirs. Longer repeated runs are unions of these, so no
+suffixes are ordered, no common prefixes are measured and no longest runs are formed.
+
+Names are 128-bit digests rather than ranks: they need no global sort and deal hot
+lines out evenly. No run needs more than ``min_words`` lines to reach as many words,
+so doubling stops there.
 """
 
 from __future__ import annotations
