@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlife.llm import contamination, language, licences, lines, neighbours, pieces, quality, simhash, substrings, warc
+from revlife.llm import contamination, divergence, language, licences, lines, neighbours, pieces, quality, simhash, substrings, toxicity, warc
 from revlife.session import scratch_path
 
 
@@ -83,3 +83,15 @@ def subword_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and the text they spell when decoded."""
     model = pieces.load_model(pieces.default_model_path())
     return pieces.decode(pieces.encode(_table(spark, folder, "documents"), model), model)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of each language, how far its words are from every other source, and the 200 terms that stand out most."""
+    return divergence.audit_sources(_table(spark, folder, "documents"), min_docs=3, limit=200)
+
+
+def toxicity_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two of three folds."""
+    documents = _table(spark, folder, "documents")
+    found = toxicity.score(documents, toxicity.train(documents, _table(spark, folder, "labels").where(_fold(3) != 1)))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
