@@ -85,23 +85,28 @@ def _gap(p: str, q: str) -> str:
     return f"(({p} - {q}) * ({p} - {q}) div {q})"
 
 
-def _group_sizes(documents: DataFrame, kept: DataFrame) -> DataFrame:
+def count_cells(kept: DataFrame) -> DataFrame:
+    """Cells of equal counts: lang, source, n (in the group), lang_n (in the language) and size, the number of terms."""
+    placed = kept.select("lang", F.col("n").alias("lang_n"), F.inline("groups"))
+    return placed.groupBy("lang", "source", "n", "lang_n").agg(F.count("*").alias("size"))
+
+
+def _group_sizes(documents: DataFrame, kept: DataFrame, cells: DataFrame) -> DataFrame:
     """Every group of the documents with its count of kept terms, its language's count and number of terms, and its share of an absent term."""
-    totals = kept.select("lang", F.inline("groups")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    totals = cells.groupBy("lang", "source").agg(F.sum(F.col("n") * F.col("size")).alias("total"))
     langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count("*").alias("terms"))
     groups = documents.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
     return groups.withColumn("absent", _share("0", "total", "terms"))
 
 
-def rank_terms(kept: DataFrame, sizes: DataFrame, limit: int = 200) -> DataFrame:
+def rank_terms(kept: DataFrame, cells: DataFrame, sizes: DataFrame, limit: int = 200) -> DataFrame:
     """The ``limit`` terms that stand out most in each group against its language."""
-    placed = kept.select("lang", "term", F.col("n").alias("lang_n"), F.inline("groups"))
-    cells = placed.groupBy("lang", "source", "n", "lang_n").agg(F.count("*").alias("size")).join(sizes, ["lang", "source"])
-    cells = cells.withColumn("p", _share("n", "total", "terms")).withColumn("q", _share("lang_n", "lang_total", "terms"))
+    cells = cells.join(sizes, ["lang", "source"]).withColumn("p", _share("n", "total", "terms")).withColumn("q", _share("lang_n", "lang_total", "terms"))
     cells = cells.where("p > q").withColumn("value", F.expr(_gap("p", "q"))).select("lang", "source", "n", "lang_n", "size", "value")
     from_top = Window.partitionBy("lang", "source").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
     values = cells.groupBy("lang", "source", "value").agg(F.sum("size").alias("size")).withColumn("above", F.coalesce(F.sum("size").over(from_top), F.lit(0)))
     reached = cells.drop("size").join(values.where(F.col("above") < limit).drop("size", "above"), ["lang", "source", "value"])
+    placed = kept.select("lang", "term", F.col("n").alias("lang_n"), F.inline("groups"))
     ranked = placed.join(reached, ["lang", "source", "n", "lang_n"]).select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
     return ranked.withColumn("rank", _rank()).where(F.col("rank") <= limit)
 
@@ -110,7 +115,7 @@ def _rank() -> Column:
     return F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
 
 
-def rank_sources(kept: DataFrame, sizes: DataFrame) -> DataFrame:
+def rank_sources(kept: DataFrame, cells: DataFrame, sizes: DataFrame) -> DataFrame:
     """All other sources of each group's language, by how far the group's words are from theirs.
 
     Most terms are absent from most sources. The sum over all terms therefore
@@ -126,7 +131,7 @@ def rank_sources(kept: DataFrame, sizes: DataFrame) -> DataFrame:
 
     neither = _gap("absent", "item_absent")
     start = pairs.select("lang", "source", "item", F.coalesce(added(neither, "terms"), F.lit(0)).alias("value"))
-    cells = kept.select("lang", F.inline("groups")).groupBy("lang", "source", "n").agg(F.count("*").alias("size"))
+    cells = cells.groupBy("lang", "source", "n").agg(F.sum("size").alias("size"))
     mine = pairs.join(cells, ["lang", "source"]).withColumn("p", _share("n", "total", "terms"))
     mine = mine.select("lang", "source", "item", added(f"({_gap('p', 'item_absent')} - {neither})", "size"))
     theirs = pairs.join(cells.withColumnRenamed("source", "item"), ["lang", "item"]).withColumn("q", _share("n", "item_total", "terms"))
@@ -157,5 +162,6 @@ def audit_sources(documents: DataFrame, lang_col: str = "lang", source_col: str
     columns = {"lang": lang_col, "source": source_col, "text": text_col}
     documents = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(name) for name, c in columns.items()])
     kept = materialize(count_terms(documents, min_docs), "source-terms")
-    sizes = materialize(_group_sizes(documents, kept), "source-sizes")
-    return rank_sources(kept, sizes).union(rank_terms(kept, sizes, limit))
+    cells = materialize(count_cells(kept), "source-cells")
+    sizes = materialize(_group_sizes(documents, kept, cells), "source-sizes")
+    return rank_sources(kept, cells, sizes).union(rank_terms(kept, cells, sizes, limit))

@@ -24,6 +24,7 @@ BITS = 18  # n-grams share 2^18 places
 FEATURES = 8_192
 TRAIN_ROWS = 20_000
 STEPS = 100
+BLOCK_PLACES = 500_000  # features of the sample that are weighed at a time
 # A-Z in lower case; white space and control characters are all the same.
 FOLDED = bytes(b + 32 if 0x41 <= b <= 0x5A else max(b, 0x20) for b in range(256))
 
@@ -75,17 +76,21 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: int
     """
     if toxic.all() or not toxic.any():  # nothing to tell apart
         return ToxicityModel(np.zeros_like(ratio), np.zeros_like(ratio), 30.0 if toxic.any() else -30.0)
-    text, place = np.repeat(np.arange(len(rows)), [len(x) for x in rows]), np.concatenate(rows)
-    value = ratio[place]
-    value = value / np.maximum(1, np.sqrt(np.bincount(text, value**2, minlength=len(rows))))[text]
+    length = np.array([max(1.0, np.sqrt(np.square(ratio[x]).sum())) for x in rows])
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     weight, base = np.zeros(len(ratio)), float(np.log(toxic.mean() / (1 - toxic.mean())))
     speed, base_speed = np.zeros(len(ratio)), 0.0
+    blocks = np.searchsorted(np.cumsum([len(x) for x in rows]), np.arange(0, sum(map(len, rows)) + 1, BLOCK_PLACES))
+    blocks = [slice(a, b) for a, b in zip(blocks, [*blocks[1:], len(rows)], strict=True) if a < b]
     for _ in range(steps):
-        worth = np.bincount(text, value * weight[place], minlength=len(rows)) + base
-        miss = (1 / (1 + np.exp(-np.clip(worth, -30, 30))) - toxic) * share
-        speed = 0.9 * speed - 20 * (np.bincount(place, value * miss[text], minlength=len(ratio)) + 1e-5 * weight)
-        base_speed = 0.9 * base_speed - 2 * miss.sum()
+        slope, base_slope, scaled = 1e-5 * weight, 0.0, ratio * weight
+        for some in blocks:
+            place, text = np.concatenate(rows[some]), np.repeat(np.arange(some.stop - some.start), [len(x) for x in rows[some]])
+            worth = np.bincount(text, scaled[place], minlength=some.stop - some.start) / length[some] + base
+            miss = (1 / (1 + np.exp(-np.clip(worth, -30, 30))) - toxic[some]) * share[some]
+            slope += ratio * np.bincount(place, (miss / length[some])[text], minlength=len(ratio))
+            base_slope += miss.sum()
+        speed, base_speed = 0.9 * speed - 20 * slope, 0.9 * base_speed - 2 * base_slope
         weight, base = weight + speed, base + base_speed
     return ToxicityModel(ratio, weight, base)
 
