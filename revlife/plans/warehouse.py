@@ -6,18 +6,19 @@ the Parquet scans by Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlife.functions import live_seconds
-from revlife.operators import contributions, lineage, prediction, quality, reports, revisions, scores
+from revlife.operators import contributions, lineage, moments, prediction, quality, reports, revisions, scores
 from revlife.operators.merge import merge_feed_into_pages as merge_pages
 from revlife.operators.successors import match_successor, parent_lifetime_totals
 from revlife.operators.successors import match_successor_by_parent as parent_pairs
 from revlife.operators.successors import parent_lifetimes as parent_lifetime_rows
 from revlife.schemas import DEFAULT_SNAPSHOT_S, FEED_SCHEMA
-from revlife.session import materialize
+from revlife.session import materialize, scratch_path
+from revlife.sources import versions
 from revlife.sources.pages import read_pages
 
 ROOT_FIELD = T.StructField("root", T.StringType(), True)
@@ -361,3 +362,56 @@ def grouped_mean(spark: SparkSession, folder: str) -> DataFrame:
 def slice_equals(spark: SparkSession, folder: str) -> DataFrame:
     """The grouped colony sample for year 2018 and cause Varroa_mites."""
     return reports.slice_equals(grouped_mean(spark, folder), {"year": 2018, "affected_by": "Varroa_mites"})
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, "revision_feed"))
+
+
+def page_table_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the change feed month by month into a versioned page table, and count what each version holds.
+
+    The table lies under the checkpoint folder. Each month in which rows
+    arrived makes a version; all are read again after the last one is loaded.
+    """
+    root = scratch_path(spark, "page-table")
+    versions.create_page_table(stored_pages(spark, folder, with_text=True), root)
+    feed = _feed(spark, folder).withColumn("month", F.trunc("arrived_at", "month"))
+    months = [row.month for row in feed.select("month").distinct().orderBy("month").collect()]
+    for month in months:
+        versions.merge_into_page_table(spark, root, feed.where(F.col("month") == month).drop("month"), str(month))
+    counted = None
+    for version in range(len(months) + 1):
+        ids = versions.read_page_table(spark, root, version).select("id", F.explode_outer("revision.id").alias("revision_id"))
+        pages = ids.groupBy("id").agg(F.count_distinct("revision_id").alias("n")).withColumn("version", F.lit(version))
+        counted = pages if counted is None else counted.union(pages)
+    before = F.lag("n", 1, -1).over(Window.partitionBy("id").orderBy("version"))
+    grown = counted.withColumn("grown", (F.col("version") > 0) & (F.col("n") > before))
+    totals = grown.groupBy("version").agg(F.count("*").alias("n_pages"), F.sum("n").alias("n_revisions"), F.count_if("grown").alias("n_grown_pages"))
+    loads = versions.list_versions(spark, root).withColumn("month", F.col("label").cast("date"))
+    return loads.join(totals, "version", "left").select("version", "month", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_pages", "n_revisions", "n_grown_pages")])
+
+
+def edit_survival_curves(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT_SNAPSHOT_S) -> DataFrame:
+    """Share of registered and anonymous article edits that survive each number of days."""
+    found = revisions.with_scoring_columns(revisions.explode_revisions(revisions.filter_namespace(stored_pages(spark, folder))))
+    found = found.select("page_id", "revision_id", "ts", "start_s", "username", "ip", "is_registered").distinct()
+    return moments.survival_curves(found.where(F.col("start_s") <= snapshot_s), snapshot_s)
+
+
+# The end of the change feed's last month, 2020-12-01 00:00:00 UTC, until which the latest revisions live.
+FEED_END_S = 1606780800
+
+
+def refresh_published_scores(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT_SNAPSHOT_S, end_s: int = FEED_END_S) -> DataFrame:
+    """Score rows that the change feed adds or changes, after merging them into the stored score table."""
+    columns = ["page_id", "revision_id", "contributor", "is_registered", "start_s"]
+    stored = _article_revisions(spark, folder).select(columns)
+    feed = _feed(spark, folder)
+    first = F.min(F.struct("arrived_at", *[c for c in feed.columns if c != "arrived_at"])).alias("first")
+    fed = feed.groupBy(F.col("revision_id").alias("_id")).agg(first).select("first.*").where("ns = 0")
+    fed = revisions.with_scoring_columns(fed).select(columns).join(stored, ["page_id", "revision_id"], "left_anti")
+    published = materialize(moments.scores_until(stored, snapshot_s), "published-scores")
+    changed = materialize(moments.changed_scores(published, moments.scores_until(stored.unionByName(fed), end_s)), "changed-scores")
+    materialize(moments.merge_scores(published, changed), "published-scores")
+    return changed
