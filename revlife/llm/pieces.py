@@ -292,40 +292,52 @@ def encode_texts(model: PieceModel, texts: list[str]) -> tuple[np.ndarray, np.nd
     return gather(ids, first[tokens], first[tokens] + counts[tokens]), np.diff(total[limits])
 
 
-def encode(documents: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, pieces) of every row's whole text; null and empty texts have no pieces."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def _spelling(model: PieceModel) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The bytes of all pieces, where each begins, and whether a text's first space is added."""
+    spelt = [p.replace(SPACE, " ").encode() for p in model.pieces]
+    for byte, k in enumerate(model.byte_ids):
+        spelt[k] = bytes([byte])
+    return np.frombuffer(b"".join(spelt), np.uint8), np.cumsum([0, *map(len, spelt)]), model.prefix
+
+
+def _spell(ids: np.ndarray, spelling: tuple[np.ndarray, np.ndarray, bool]) -> str:
+    """The text that piece ids spell; ids the model lacks spell nothing."""
+    letters, ends, prefix = spelling
+    ids = ids[(ids >= 0) & (ids < len(ends) - 1)].astype(np.int64)
+    text = gather(letters, ends[ids], ends[ids + 1]).tobytes().decode("utf-8", "replace")
+    return text[1:] if prefix and text.startswith(" ") else text
+
+
+def encode(documents: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """(id, pieces) of every row's whole text; null and empty texts have no pieces.
+
+    ``decoded`` adds the text that the pieces spell, as :func:`decode` does,
+    in the same pass.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((model, _spelling(model)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in text_chunks(batch, "text", CHUNK_BYTES):
-                ids, counts = encode_texts(shared.value, [t.decode("utf-8", "replace") for t in texts])
+                model, spelling = shared.value
+                ids, counts = encode_texts(model, [t.decode("utf-8", "replace") for t in texts])
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(texts)), lists], ["id", "pieces"])
+                spelt = [pa.array([_spell(x, spelling) for x in np.split(ids, np.cumsum(counts)[:-1])], pa.string())] if decoded else []
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(texts)), lists, *spelt], names)
 
-    kind = documents.schema[id_col].dataType.simpleString()
-    return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, pieces array<int>").withColumnRenamed("id", id_col)
+    names = ["id", "pieces", *(["text"] if decoded else [])]
+    kinds = f"id {documents.schema[id_col].dataType.simpleString()}, pieces array<int>" + (", text string" if decoded else "")
+    found = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, kinds)
+    return found.toDF(id_col, "pieces", *([text_col] if decoded else []))
 
 
 def decode(encoded: DataFrame, model: PieceModel, pieces_col: str = "pieces", text_col: str = "text") -> DataFrame:
     """``encoded`` with the text its pieces spell; null for null. Ids the model lacks spell nothing."""
-    spelt = [p.replace(SPACE, " ").encode() for p in model.pieces]
-    for byte, k in enumerate(model.byte_ids):
-        spelt[k] = bytes([byte])
-    ends = np.cumsum([0, *map(len, spelt)])
-    shared = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(spelt), np.uint8), ends, model.prefix))
-
-    def spell(ids: np.ndarray | None) -> str | None:
-        if ids is None:
-            return None
-        letters, ends, prefix = shared.value
-        ids = ids[(ids >= 0) & (ids < len(ends) - 1)].astype(np.int64)
-        text = gather(letters, ends[ids], ends[ids + 1]).tobytes().decode("utf-8", "replace")
-        return text[1:] if prefix and text.startswith(" ") else text
+    shared = encoded.sparkSession.sparkContext.broadcast(_spelling(model))
 
     @F.pandas_udf("string")
     def text(column: pd.Series) -> pd.Series:
-        return pd.Series([spell(ids) for ids in column], index=column.index, dtype=object)
+        return pd.Series([None if ids is None else _spell(ids, shared.value) for ids in column], index=column.index, dtype=object)
 
     return encoded.withColumn(text_col, text(pieces_col))
 

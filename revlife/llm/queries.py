@@ -82,7 +82,7 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def subword_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and the text they spell when decoded."""
     model = pieces.load_model(pieces.default_model_path())
-    return pieces.decode(pieces.encode(_table(spark, folder, "documents"), model), model)
+    return pieces.encode(_table(spark, folder, "documents"), model, decoded=True)
 
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:

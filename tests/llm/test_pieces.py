@@ -27,6 +27,7 @@ def test_pieces_equal_those_of_merging(spark, model):
     df = spark.createDataFrame([(*r, "x") for r in rows] + [(None, "no id", None), (999, None, None)], "doc_id int, text string, id string").repartition(3)
     encoded = pieces.encode(df, model)
     found = {r.doc_id: r for r in pieces.decode(encoded, model).collect()}
+    assert {r.doc_id: r for r in pieces.encode(df, model, decoded=True).collect()} == found
     assert found[999].pieces == [] and found[None].text == "no id" and len(found) == len(rows) + 2
     for i, text in rows:
         assert found[i].pieces == library.encode(text), text[:80]
