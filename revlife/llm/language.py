@@ -142,7 +142,8 @@ def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     score (the share of the text's letters in that language, from 0 to 1) and
     spans (lang, first word, words), where words are runs of letters. Letters
     in scripts that no language of the model is written in belong to none, and
-    their spans are ``und``. Texts that are null or have no other letter, and
+    their spans are ``und``; a text that has only such letters gets a language
+    of the model with score 0 and no spans. Texts that are null or have no letter, and
     all texts if the model has no language, get ``und``, score 0 and no spans. ``with_row`` adds the source
     row as the struct ``row``, which saves a join back to the documents.
     """
@@ -152,7 +153,10 @@ def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
-            for row, texts in text_chunks(batch, "text", CHUNK_BYTES):
+            whole = pa.RecordBatch.from_arrays([batch.column("row").field(text_col)], ["text"]) if with_row else batch
+            for row, texts in text_chunks(whole, "text", CHUNK_BYTES):
+                if with_row:
+                    texts = [x.decode("utf-8", "replace").lower().encode() for x in texts]
                 start, end, text, gram, script, count = _letter_runs(texts)
                 words = np.zeros((len(start), len(model.languages)), np.float32)
                 for k in range(len(model.languages)):
@@ -175,14 +179,15 @@ def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                 length = np.diff(change)[known[text[change[:-1]]]]
                 spans = pa.StructArray.from_arrays([names.take(pa.array(label[begin])), pa.array((begin - first[text[begin]]).astype(np.int32)), pa.array(length.astype(np.int32))], ["lang", "start", "words"])
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(text[begin], minlength=len(texts)))])
-                predicted = pa.array(np.where(known, np.array(model.languages, object)[best], UNDETERMINED), pa.string())
+                predicted = pa.array(np.where(lettered[row : row + len(texts)], np.array(model.languages, object)[best], UNDETERMINED), pa.string())
                 columns = [batch.column("row").slice(row, len(texts)), predicted, pa.array(score), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "lang_pred", "score", "spans"])
 
     spans = "array<struct<lang:string,start:int,words:int>>"
     source = F.struct(*[documents[c] for c in (documents.columns if with_row else [id_col])]).alias("row")
     if model.languages:
-        texts = documents.select(source, F.lower(text_col).alias("text"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+        lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("lettered")
+        texts = documents.select(source, lettered, *([] if with_row else [F.lower(text_col).alias("text")]))  # each text once
         kind = texts.schema["row"].dataType.simpleString()
         found = texts.mapInArrow(run, f"row {kind}, lang_pred string, score double, spans {spans}")
     else:

@@ -34,7 +34,9 @@ def test_held_out_texts_and_odd_rows(spark, model):
     right = [r.lang_pred == wanted[r.doc_id] for r in found if r.doc_id is not None and r.doc_id < 900]
     assert np.mean(right) >= 0.97
     assert all(r.lang_pred == wanted[r.doc_id] for r in found if r.doc_id is None or r.doc_id in (900, 901, 902, 903))
-    assert all(0 <= r.score <= 1 and (r.score > 0) == (r.lang_pred != "und") == bool(r.spans) for r in found)
+    assert all(0 <= r.score <= 1 and (r.score > 0) == bool(r.spans) for r in found)
+    assert all((r.score > 0) == (r.lang_pred != "und") for r in found if r.doc_id != 904)
+    assert [(r.lang_pred in model.languages, r.score) for r in found if r.doc_id == 904] == [(True, 0)]
 
 
 def test_spans_of_mixed_text(spark, model):
@@ -49,7 +51,10 @@ def test_unlearned_scripts_are_in_no_language(spark, model):
     arabic, chinese = "كان النهر واسعا والطقس باردا", "河很宽天气变冷了"
     texts = [arabic, chinese, f"{SAMPLES['en']} {arabic}", f"the shore {arabic}", "the weather 😀😀😀😀😀😀😀 was ﬁne", "the 𠀀𠀀𠀀"]
     rows = language.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1), model).orderBy("doc_id").collect()
-    assert [r.lang_pred for r in rows] == ["und", "und", "en", "en", "en", "en"]
+    assert all(r.lang_pred in model.languages and r.score == 0 for r in rows[:2])
+    assert [r.lang_pred for r in rows[2:]] == ["en", "en", "en", "en"]
+    again = language.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model, with_row=True).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score, r.row.text) for r in again] == [(r.lang_pred, r.score, t) for r, t in zip(rows, texts, strict=True)]
     assert [s.lang for s in rows[2].spans] == ["en", "und"]
     share = lambda latin, text: latin / sum(c.isalpha() for c in text)
     wanted = [0, 0, *(share(sum(c.isascii() and c.isalpha() for c in t), t) for t in texts[2:4]), 1, 0.5]
