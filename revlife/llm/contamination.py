@@ -115,7 +115,7 @@ def contaminated_documents(documents: DataFrame, items: DataFrame, id_col: str =
     hits = covered.groupBy("doc").agg(F.sum(F.greatest(F.lit(0), end - F.greatest("seen", "start"))).alias("n_hit"))
     held = found.select("doc", "passage").distinct().join(holders, "passage").groupBy("doc").agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"))
     marks = hits.join(held, "doc").select(F.col("doc").alias("marked"), "n_hit", "items")
-    sizes = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(F.size(words_of(F.col(text_col))), F.lit(0)).cast("bigint").alias("n_words"))
+    sizes = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.greatest(F.size(words_of(F.col(text_col))), F.lit(0)).cast("bigint").alias("n_words"))
     result = sizes.join(marks, sizes.id == marks.marked, "left")
     n_hit, items = F.coalesce("n_hit", F.lit(0)).cast("bigint"), F.coalesce("items", F.array().cast("array<string>"))
     return result.select(

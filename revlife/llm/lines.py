@@ -97,7 +97,7 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     return result.select(
         F.col("id").alias(id_col),
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
+        F.greatest(F.size(lines), F.lit(0)).alias("n_lines"),
+        F.greatest(F.size("gone"), F.lit(0)).alias("n_removed"),
         "rest",
     )

@@ -8,6 +8,7 @@ minima and windows are array operations rather than loops over words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 
 # Text handled at a time within a task; a longer single document is taken whole.
 CHUNK_BYTES = 2_000_000
+LONG_WORD = 64
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -84,9 +86,16 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, seed: in
 
 
 def word_hashes(words: Words, seed: int) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
+    """A 64-bit hash of each word's bytes.
+
+    Sums of powers are fast, but long words with opposite patterns of two
+    letters collide in them, so words over LONG_WORD bytes are hashed whole.
+    """
     letters = mix(np.arange(1, 257, dtype=np.uint64) * _MIX + np.uint64(seed))
-    return span_hashes(letters[words.data], words.start, words.end, seed)
+    hashes = span_hashes(letters[words.data], words.start, words.end, seed)
+    for k in np.flatnonzero(words.end - words.start > LONG_WORD):
+        hashes[k] = int.from_bytes(blake2b(words.data[words.start[k] : words.end[k]], digest_size=8, key=b"%d" % seed).digest(), "little")
+    return hashes
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:

@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from revlife.llm import contamination
+from revlife.llm import contamination, lines
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -80,3 +80,16 @@ def test_empty_tables(spark):
     documents, items = spark.createDataFrame([(1, "a b")], "doc_id int, text string"), spark.createDataFrame([], "item_id int, text string")
     assert [tuple(r)[:4] for r in contamination.contaminated_documents(documents, items).collect()] == [(1, 2, 0, 0)]
     assert contamination.contaminated_documents(documents.limit(0), items).count() == 0
+
+
+def test_null_text_without_ansi_mode(spark):
+    documents = spark.createDataFrame([(1, None)], "doc_id int, text string")
+    items = spark.createDataFrame([("a", "one two three")], "item_id string, text string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            assert [(r.n_words, r.n_hit, r.contaminated) for r in contamination.contaminated_documents(documents, items).collect()] == [(0, 0, False)]
+            assert [(r.n_lines, r.n_removed) for r in lines.remove_repeated_lines(documents).collect()] == [(0, 0)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

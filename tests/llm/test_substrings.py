@@ -64,3 +64,9 @@ def test_frequent_phrases_take_the_other_route(spark, monkeypatch):
 def test_empty_table(spark):
     assert run(spark, []) == {}
     assert run(spark, [(None, "a b"), (1, None)]) == {1: (0, 0, "", hashlib.sha256(b"").hexdigest())}
+
+
+def test_long_words_of_opposite_letters_differ(spark):
+    pattern = "".join("ab"[bin(k).count("1") % 2] for k in range(4096))
+    rows = [(k, " ".join([f"w{i}" for i in range(19)] + [last])) for k, last in enumerate([pattern, pattern.translate(str.maketrans("ab", "ba"))])]
+    assert [run(spark, rows)[k][1] for k in (0, 1)] == [0, 0]
