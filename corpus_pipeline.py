@@ -50,7 +50,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every document, with the text they decode to."""
     model = pieces.load_model(pieces.default_model_path())
-    return pieces.decode(pieces.encode(docs, model), model)
+    return pieces.encode(docs, model, decoded=True)
 
 
 STAGES = [
