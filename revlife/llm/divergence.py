@@ -24,7 +24,7 @@ SCALE = 1_000_000_000
 # Each byte of a text: A-Z in lower case, all other ASCII is a separator, everything beyond ASCII belongs to a letter.
 LETTERS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 # Text that a task counts at a time; a longer single text is taken whole.
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 4_000_000
 
 COUNTS = "lang string, source string, term string, n bigint, docs bigint"
 

@@ -2,9 +2,9 @@
 
 A feature is whether a text holds an n-gram, so a single insult in a long text
 counts as much as in a short one. Each feature is scaled by its naive Bayes
-log-count ratio: how much more often toxic texts hold it than clean ones. The
-ratios come from all labelled texts; logistic regression on a bounded sample of
-them then weighs the scaled features.
+log-count ratio: how much more often toxic texts hold it than clean ones.
+Logistic regression then weighs the scaled features. Both are learned from a
+bounded sample of the labelled texts.
 """
 
 from __future__ import annotations
@@ -96,13 +96,14 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: int
 
 
 def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = TRAIN_ROWS) -> ToxicityModel:
-    """Learn from documents with a label: 1 is toxic, 0 clean, null is left out.
+    """Learn from about ``max_rows`` labelled documents, chosen by a hash of the id.
 
-    The log-count ratios are those of all labelled documents. The weights are
-    fitted on about ``max_rows`` of them, chosen by a hash of the id.
+    Label 1 is toxic, 0 clean, and null is left out.
     """
     labels = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"))
-    labelled = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(labels, "id")
+    share = min(1.0, max_rows / max(1, labels.count()))
+    labels = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    labelled = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(labels), "id")  # about max_rows labels at most
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((2, (1 << BITS) + 1), np.int64)  # clean and toxic texts with each place; the last is all texts
@@ -121,7 +122,7 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     clean, toxic = np.zeros((2, (1 << BITS) + 1), np.int64)
     clean[counted.place], toxic[counted.place] = counted.clean, counted.toxic
     ratio = log_count_ratios(toxic[:-1], clean[:-1], toxic[-1], clean[-1])
-    kept, share = ratio != 0, min(1.0, max_rows / max(1, clean[-1] + toxic[-1]))
+    kept = ratio != 0
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,8 +131,7 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
                 rows = np.split(place.astype(np.int32), np.searchsorted(text, np.arange(1, len(texts))))
                 yield pa.RecordBatch.from_arrays([batch.column(c).slice(row, len(texts)) for c in ("id", "toxic")] + [pa.array([x.tobytes() for x in rows], pa.binary())], ["id", "toxic", "places"])
 
-    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = sample.mapInArrow(pick, f"id {documents.schema[id_col].dataType.simpleString()}, toxic boolean, places binary").toPandas().sort_values(["id", "places"])
+    sample = labelled.mapInArrow(pick, f"id {documents.schema[id_col].dataType.simpleString()}, toxic boolean, places binary").toPandas().sort_values(["id", "places"])
     return fit([np.frombuffer(x, np.int32) for x in sample.places], sample.toxic.to_numpy(bool), ratio)
 
 
