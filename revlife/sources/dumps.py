@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -366,20 +367,24 @@ def dump_revisions_flat(spark: SparkSession, paths: str | Sequence[str]) -> Data
     )
 
 
-def dump_bad_timestamps(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Revisions of complete pages whose timestamp text is not a valid UTC time."""
-    pages = split_pages(spark, paths)
+def _page_revisions(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The XML of every revision of complete pages: source_file, page_id and _frag, from after its opening tag."""
     parts = F.split(F.col("page_xml"), REV_OPEN)
     header = F.from_xml(
         F.concat(F.substring_index(F.element_at(parts, 1), PAGE_CLOSE, 1), F.lit(PAGE_CLOSE)),
         PAGE_HEADER_DDL,
         XML_OPTIONS,
     )
-    raw = pages.select(
+    return split_pages(spark, paths).select(
         "source_file",
         header["id"].alias("page_id"),
         F.explode(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))).alias("_frag"),
-    ).select(
+    )
+
+
+def dump_bad_timestamps(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Revisions of complete pages whose timestamp text is not a valid UTC time."""
+    raw = _page_revisions(spark, paths).select(
         "source_file",
         "page_id",
         F.from_xml(
@@ -394,3 +399,33 @@ def dump_bad_timestamps(spark: SparkSession, paths: str | Sequence[str]) -> Data
         F.col("_r")["id"].alias("revision_id"),
         F.col("_r")["timestamp"].alias("raw"),
     )
+
+
+def _same_digest(digest: pd.Series, stated: pd.Series) -> pd.Series:
+    """Whether a hexadecimal digest is the number that a base-36 text states."""
+    return pd.Series([s.isascii() and s.isalnum() and int(d, 16) == int(s, 36) for d, s in zip(digest, stated, strict=True)], dtype=bool)
+
+
+def dump_damaged_texts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Revisions of complete pages whose text does not match its checksum.
+
+    The checksum is the SHA-1 of the text's UTF-8 bytes as a number in base
+    36. Revisions without a text element or checksum, and deleted texts, are
+    not checked. Returns source_file, page_id, revision_id, the length that
+    the dump states (NULL if it is not a number) and the length found, in bytes.
+    """
+    frag = F.substring_index("_frag", REV_CLOSE, 1)
+    opening = F.regexp_extract(frag, r"<text\b([^>]*)>", 1)
+    content = F.when(~opening.endswith("/"), F.regexp_extract(frag, r"(?s)<text\b[^>]*>(.*?)</text>", 1)).otherwise("")
+    # Marks at both ends keep the parser from dropping white space there.
+    decoded = F.from_xml(F.concat(F.lit("<r><t>|"), content, F.lit("|</t></r>")), "t STRING", XML_OPTIONS)["t"]
+    checked = _page_revisions(spark, paths).where(frag.rlike(r"<text\b") & ~opening.rlike(r"\sdeleted=")).select(
+        "source_file",
+        "page_id",
+        F.regexp_extract(F.substring_index(frag, "<contributor", 1), r"<id>\s*(\d+)\s*</id>", 1).try_cast("bigint").alias("revision_id"),
+        F.regexp_extract(opening, r'\sbytes="([^"]*)"', 1).try_cast("bigint").alias("stated_bytes"),
+        F.regexp_extract(frag, r"<sha1>\s*([^<]*?)\s*</sha1>", 1).alias("_stated"),
+        F.substring(decoded, F.lit(2), F.length(decoded) - 2).alias("_text"),
+    ).where("_stated <> ''")
+    found = checked.withColumn("found_bytes", F.octet_length("_text").cast("bigint")).withColumn("_digest", F.sha1("_text")).drop("_text")
+    return found.where(~F.pandas_udf(_same_digest, "boolean")("_digest", "_stated")).drop("_digest", "_stated")

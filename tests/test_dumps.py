@@ -5,6 +5,7 @@ All page text, names and addresses here are made up for the tests.
 
 import bz2
 import gzip
+import hashlib
 import os
 
 import pytest
@@ -176,3 +177,33 @@ def test_file_of_two_joined_dumps_keeps_every_page(spark, workdir):
         assert both == 2 * single > 0, read.__name__
     counts = {r.source_file: (r.n, r.n_incomplete) for r in dumps.count_dump_pages(spark, d).collect()}
     assert counts["none.xml"] == (0, 0) and counts["bare.xml"] == (1, 0) and counts["two.xml"][1] == 0
+
+
+def test_damaged_texts(spark, workdir):
+    """Made-up revisions: intact texts with entities and outer spaces, a damaged one, and some that are not checked."""
+
+    def revision(number, text, stated, attributes=""):
+        return f"<revision><id>{number}</id><contributor><id>9</id></contributor><text{attributes}>{text}</text><sha1>{stated}</sha1></revision>"
+
+    def base36(text):
+        number, digits = int(hashlib.sha1(text.encode()).hexdigest(), 16), ""
+        while number:
+            number, digit = divmod(number, 36)
+            digits = "0123456789abcdefghijklmnopqrstuvwxyz"[digit] + digits
+        return digits
+
+    good = base36(" é <b> & \n")
+    revisions = [
+        revision(1, " é &lt;b&gt; &amp; \n", good),
+        revision(2, " é &lt;b&gt; &#38; \n", "00" + good.upper()),
+        revision(3, " é &lt;b&gt; &amp;", good, ' bytes="12"'),
+        revision(4, "x", "not base 36", ' bytes="many"'),
+        revision(5, "gone", good, ' deleted="deleted"'),
+        revision(6, "unchecked", ""),
+        f"<revision><id>7</id><text bytes=\"0\" /><sha1>{base36('')}</sha1></revision>",
+        revision(8, "  ", base36("  ")),
+    ]
+    with open(f"{workdir}/dump.xml", "w") as file:
+        file.write(f"<mediawiki><page><title>T</title><ns>0</ns><id>5</id>{''.join(revisions)}</page><page><id>6</id>{revision(9, 'cut', good)}")
+    found = dumps.dump_damaged_texts(spark, workdir).orderBy("revision_id").collect()
+    assert [tuple(r) for r in found] == [("dump.xml", 5, 3, 12, 9), ("dump.xml", 5, 4, None, 1)]
