@@ -92,7 +92,9 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     gone = repeated_runs(texts.select("id", "text"), min_words).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     lines = F.split("text", "\n")
     gone = gone.select("id", F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))).alias("gone"))
-    kept = F.array_join(F.filter(lines, lambda _, at: ~F.array_contains("gone", at)), "\n")
+    # Inside the function the lines are a value: each is looked up by its place, in time that grows with their number only.
+    left = F.struct(lines.alias("lines"), F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone").alias("at"))
+    kept = F.transform(F.array(left), lambda x: F.array_join(F.transform(x["at"], lambda at: F.get(x["lines"], at)), "\n"))[0]
     result = texts.join(gone, "id", "left")
     return result.select(
         F.col("id").alias(id_col),

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import pytest
 
@@ -54,3 +55,13 @@ def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id int, text string")
     assert sorted((r.doc_id, r.text) for r in lines.remove_repeated_lines(df).collect()) == [(1, text), (1, text), (2, "")]
     assert lines.remove_repeated_lines(df.limit(0)).collect() == []
+
+
+def test_many_lines(spark):
+    """Time grows with the lines of a text, not with their square."""
+    text = "\n".join(f"line {k} of a very long text" for k in range(100_000))
+    df = spark.createDataFrame([(1, text), (2, text + "\nand one more line at its end")], "doc_id int, text string")
+    started = time.monotonic()
+    found = {r.doc_id: (r.text, r.n_removed) for r in lines.remove_repeated_lines(df).collect()}
+    assert found == {1: (text, 0), 2: ("and one more line at its end", 100_000)}
+    assert time.monotonic() - started < 60
