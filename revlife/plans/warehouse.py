@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlife.functions import live_seconds
-from revlife.operators import contributions, lineage, moments, prediction, quality, reports, revisions, scores
+from revlife.operators import contributions, lineage, moments, prediction, quality, reports, revisions, scores, sketches
 from revlife.operators.merge import merge_feed_into_pages as merge_pages
 from revlife.operators.successors import match_successor, parent_lifetime_totals
 from revlife.operators.successors import match_successor_by_parent as parent_pairs
@@ -110,8 +110,8 @@ def deduplicated_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.contributor_scores(lifetimes)
 
 
-def scores_by_root(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores computed within each stored dataset root, as a run over that root alone."""
+def _lifetimes_by_root(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetimes within each stored dataset root, as a run over that root alone gives them."""
     pages = stored_pages(spark, folder, with_root=True)
     arts = revisions.filter_namespace(pages).select(
         "root", F.col("id").alias("page_id"), F.explode("revision").alias("_rev")
@@ -125,10 +125,14 @@ def scores_by_root(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_rev")["contributor"]["ip"].alias("ip"),
     )
     prepared = revisions.with_scoring_columns(flat)
-    matched = match_successor(prepared, group=["root", "page_id"]).withColumn(
+    return match_successor(prepared, group=["root", "page_id"]).withColumn(
         "live_seconds", live_seconds("start_s", "end_s", DEFAULT_SNAPSHOT_S)
     )
-    return scores.contributor_scores(matched, keys=("root",))
+
+
+def scores_by_root(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores computed within each stored dataset root, as a run over that root alone."""
+    return scores.contributor_scores(_lifetimes_by_root(spark, folder), keys=("root",))
 
 
 def contributor_monthly_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,6 +251,27 @@ def approx_lifetime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_lifetime_quantiles(_lifetimes(spark, folder))
 
 
+def lifetime_quantiles_by_root(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate lifetime quantiles per flag, for every dataset root and (root NULL) for all together.
+
+    The pages are read once, to store a sketch per root; both answers come
+    from the stored sketches.
+    """
+    path = scratch_path(spark, "lifetime-sketches")
+    sketches.store_sketches(sketches.lifetime_sketches(_lifetimes_by_root(spark, folder), ["root", "is_registered"]), path)
+    stored = sketches.stored_sketches(spark, path)
+    together = sketches.merge_sketches(stored, ["is_registered"]).withColumn("root", F.lit(None).cast("string"))
+    return sketches.read_distribution(stored.unionByName(together))
+
+
+def lifetime_quantiles_trailing_year(spark: SparkSession, folder: str, snapshot_s: int = DEFAULT_SNAPSHOT_S) -> DataFrame:
+    """Approximate lifetime quantiles per flag of the edits of the twelve months that end with each UTC month."""
+    found = _lifetimes(spark, folder, snapshot_s).where(F.col("start_s") <= snapshot_s)
+    dated = found.withColumn("month", F.trunc(F.timestamp_seconds("start_s"), "MM"))
+    monthly = materialize(sketches.lifetime_sketches(dated, ["month", "is_registered"]), "monthly-sketches")
+    return sketches.read_distribution(sketches.trailing_sketches(monthly))
+
+
 def approx_revision_count(spark: SparkSession, folder: str) -> DataFrame:
     """Fast estimate of the number of article revisions."""
     return revisions.approx_revision_count(stored_pages(spark, folder))
