@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ DAY_MICROS = 86_400_000_000
 
 # Edits of one page that a window task takes at a time.
 BLOCK_ROWS = 100_000
+# Steps towards the reputations between two written tables.
+STEPS_A_JOB = 4
 
 
 def _edits_with_text(pages: DataFrame) -> DataFrame:
@@ -53,13 +57,12 @@ def _distinct_edits(pages: DataFrame) -> DataFrame:
     return narrow.join(places, [*same, "digest"], "left").withColumn("text_order", order).drop("place")
 
 
-def revert_rates(pages: DataFrame, within: int = 15) -> DataFrame:
-    """Share of each contributor's article edits that someone else reverted.
+def _outcomes(pages: DataFrame, within: int) -> DataFrame:
+    """Each distinct article edit: its contributor, whether another name undid it, and the edits ``after`` it.
 
     An edit restores a text if one of the ``within`` edits of the page before
     it has the same text; it reverts the edits between itself and the nearest
-    of these. Undoing one's own edits does not count, and an edit stored
-    twice counts once. Edits are ordered by time, id, text, username and IP.
+    of these. Edits are ordered by time, id, text, username and IP.
 
     Edits get their position in the page first. Blocks of positions, each
     with the few neighbours its edges need, then bound what one task sorts,
@@ -82,12 +85,61 @@ def revert_rates(pages: DataFrame, within: int = 15) -> DataFrame:
     undone = F.exists(
         F.transform("after", lambda b, i: (b["back"] > i + 1) & ~b["contributor"].eqNullSafe(F.col("contributor"))), lambda x: x
     )
-    marked = restored.withColumn("after", after).where("block = home").select("contributor", undone.cast("long").alias("undone"))
+    return restored.withColumn("after", after).where("block = home").select("contributor", undone.alias("undone"), "after")
+
+
+def revert_rates(pages: DataFrame, within: int = 15) -> DataFrame:
+    """Share of each contributor's article edits that someone else reverted.
+
+    Reverting is restoring a text that the page had at most ``within`` edits
+    before. Undoing one's own edits does not count, and an edit stored twice
+    counts once.
+    """
+    marked = _outcomes(pages, within).select("contributor", F.col("undone").cast("long").alias("undone"))
     return marked.groupBy("contributor").agg(F.count("*").alias("n_revisions"), F.sum("undone").alias("n_reverted")).withColumn(
         "revert_rate", F.col("n_reverted") / F.col("n_revisions")
     )
 
 
+def reputations(pages: DataFrame, within: int = 15, error: float = 1e-10) -> DataFrame:
+    """How far others let each contributor's article edits stand, weighted by their own reputation.
+
+    An edit that another name reverted is worth 0. One that another name
+    built on is worth between a half and 1, the more the higher that name's
+    reputation. Others, the last of a page or followed by an edit of the same
+    name, are not judged. The reputation is the mean worth of the judged
+    edits (``n_judged``), 0.5 without any.
+
+    Reputations depend on each other. Each step computes all of them from
+    those before and at least halves how far they are off, so the number of
+    steps follows from ``error`` alone. Edits are counted per pair of names
+    once; steps read only these counts.
+    """
+    # Keys that are never null: the unknown contributor is one of the names.
+    key = lambda name: F.coalesce(F.concat(F.lit("="), name), F.lit(""))
+    following = F.get("after", F.lit(0))
+    built_on = following.isNotNull() & ~following["contributor"].eqNullSafe(F.col("contributor"))
+    edits = _outcomes(pages, within).select(
+        key(F.col("contributor")).alias("name"),
+        F.when(~F.col("undone") & built_on, key(following["contributor"])).alias("judge"),
+        (F.col("undone") | built_on).cast("long").alias("judged"),
+    )
+    pairs = materialize(edits.groupBy("name", "judge").agg(F.sum("judged").alias("n")), "judged-pairs")
+    names = materialize(pairs.groupBy("name").agg(F.sum("n").alias("n_judged")), "judged-names")
+    links = pairs.where("judge IS NOT NULL").join(names, "name").select("name", "judge", (F.col("n") / F.col("n_judged")).alias("share"))
+    links = materialize(links, "judged-shares")
+    unjudged = names.select("name", F.when(F.col("n_judged") == 0, 0.5).otherwise(0.0).alias("worth"))
+    found = names.select("name", F.lit(0.5).alias("reputation"))
+    steps = ceil(-log2(error))
+    for step in range(1, steps + 1):
+        judges = found.select(F.col("name").alias("judge"), "reputation")
+        worth = links.join(judges, "judge").select("name", (F.col("share") * (1 + F.col("reputation")) / 2).alias("worth"))
+        found = worth.union(unjudged).groupBy("name").agg(F.sum("worth").alias("reputation"))
+        if step % STEPS_A_JOB == 0:
+            found = materialize(found, "reputations")
+    return found.join(names, "name").select(F.expr("CASE WHEN name <> '' THEN substring(name, 2) END").alias("contributor"), "n_judged", "reputation")
+
+
 def text_survival(pages: DataFrame) -> DataFrame:
     """Share of the words each contributor brought into articles that the latest text holds.
 

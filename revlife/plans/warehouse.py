@@ -297,6 +297,11 @@ def contributor_revert_rates(spark: SparkSession, folder: str) -> DataFrame:
     return contributions.revert_rates(stored_pages(spark, folder, with_text=True))
 
 
+def contributor_reputation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far others let each contributor's edits stand; approval counts less from those whose own edits get undone."""
+    return contributions.reputations(stored_pages(spark, folder, with_text=True))
+
+
 def contributor_text_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the words each contributor brought into articles that the latest text still holds."""
     return contributions.text_survival(stored_pages(spark, folder, with_text=True))

@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import numpy as np
+import pytest
+
 from revlife.operators import contributions, prediction
 from revlife.plans import warehouse
 from revlife.schemas import PAGE_SCHEMA
@@ -37,6 +40,55 @@ def test_reverts_across_days_and_blocks(spark, monkeypatch, data_dir):
     assert sorted(contributions.revert_rates(pages).collect(), key=repr) == sorted(whole, key=repr)
 
 
+def solved_reputations(pages, within=15):
+    """Edits judged one by one, and the reputations that satisfy all equations at once."""
+    edits = {}
+    for page in pages:
+        for r in page.revision or [] if page.ns == 0 else []:
+            who = r.contributor or (None, None)
+            username, ip = (who.username, who.ip) if r.contributor else who
+            edits.setdefault(page.id, set()).add((r.timestamp, r.id, r.text, username, ip))
+    worth = {}  # name: (known worth, name whose reputation counts) of each judged edit
+    for page in edits.values():
+        page = sorted(page, key=lambda e: [(x is not None, x) if x is not None else (False,) for x in e])
+        names = [e[3] or e[4] for e in page]
+        undone = set()
+        for b, edit in enumerate(page):
+            same = [a for a in range(max(0, b - within), b) if edit[2] is not None and page[a][2] == edit[2]]
+            undone.update(k for k in range(same[-1] + 1, b) if names[k] != names[b]) if same else None
+        for k, name in enumerate(names):
+            judged = worth.setdefault(name, [])
+            if k in undone:
+                judged.append((0.0, None))
+            elif k + 1 < len(page) and names[k + 1] != name:
+                judged.append((0.5, (names[k + 1],)))
+    place = {name: i for i, name in enumerate(worth)}
+    left, right = np.eye(len(worth)), np.full(len(worth), 0.5)
+    for name, judged in worth.items():
+        if judged:
+            right[place[name]] = sum(known for known, _ in judged) / len(judged)
+            for judge in (judge for _, judge in judged if judge):
+                left[place[name], place[judge[0]]] -= 0.5 / len(judged)
+    solved = np.linalg.solve(left, right)
+    return {name: (len(judged), pytest.approx(solved[place[name]], abs=1e-9)) for name, judged in worth.items()}
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_reputations_solve_their_equations(spark, data_dir, name):
+    pages = warehouse.stored_pages(spark, os.path.join(data_dir, name), with_text=True)
+    found = warehouse.contributor_reputation(spark, os.path.join(data_dir, name)).collect()
+    assert {r.contributor: (r.n_judged, r.reputation) for r in found} == solved_reputations(pages.collect())
+    assert len({r.contributor for r in found}) == len(found)
+
+
+def test_reputation_of_few(spark):
+    page = _page(1, [(0, "Ada", "good"), (1, "Bo", "bad"), (2, "Ada", "good"), (3, None, "better"), (4, "Cy", "best")])
+    once, twice = ({r.contributor: (r.n_judged, round(r.reputation, 6)) for r in contributions.reputations(_pages(spark, *p)).collect()} for p in ([page], [page, page]))
+    # Bo is undone, the unknown name is built on by Cy, whom nobody judges; Ada is built on by both.
+    assert once == twice == {"Ada": (2, 0.6875), "Bo": (1, 0.0), None: (1, 0.75), "Cy": (0, 0.5)}
+    assert contributions.reputations(_pages(spark, page).limit(0)).collect() == []
+
+
 def test_blanking_and_restoring_moves_no_credit(spark):
     edits = [(0, "Ada", "red  blue"), (1, "Bo", ""), (2, "Bo", "red blue\tgreen"), (3, "Cy", "red Green")]
     got = sorted(map(tuple, contributions.text_survival(_pages(spark, _page(1, edits))).collect()))
