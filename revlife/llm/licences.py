@@ -16,16 +16,22 @@ from pyspark.sql import functions as F
 
 # The words before the name of a licence that applies; other licences may stand between.
 UNDER = r"\b(licensed|released|distributed|available) under\b.*\b"
+# A label before a name, as in ``License: MIT``.
+LABEL = r"^L (is )?(the )?"
+PUBLISHED = r"\bunder the terms of the gnu {} public L as published by the free software foundation$"
+# Words that deny the licences after them, up to a "but" that names another.
+DENIED = r"\b(not|never|no longer|isn t|aren t) (be |been )?(licensed|released|distributed|available) under\b.*"
+INSTEAD = DENIED + r"? but (licensed |released |distributed |available )?under\b"
 NC, ND, SA = r"[ -]?non-?commercial", r"[ -]?no-?deriv", r"[ -]?share-?alike"
 
 # Known sentences: identifier, and a pattern found in the sentence in lower case with single spaces and without other signs
 # than . + - where the noun licence is L, so that [^L]* looks for a version no further than the next licence.
 SENTENCES = [
-    ("ApacheNotice", UNDER + r"apache[ -](software )?(L )?(version |v)?2"),
+    ("ApacheNotice", UNDER + r"apache[ -](software )?(L )?(version |v)?2|" + LABEL + r"apache[ -](L )?(version |v)?2"),
     ("ApacheComply", r"you may not use this file except in compliance with the L"),
     ("ApacheCopy", r"you may obtain a copy of the L at"),
     ("ApacheAsIs", r"distributed under the L is distributed on an as is basis"),
-    ("MitReference", UNDER + r"(mit|expat) L|\blicensed under (.*(\b(or|and)|[0-9]) )?((either|both) )?(of )?(the )?(mit|expat)\b"),
+    ("MitReference", LABEL + r"(mit|expat)\b|\b(mit|expat)[ -]licen[cs]ed\b|" + UNDER + r"(mit|expat) L|\blicensed under (.*(\b(or|and)|[0-9]) )?((either|both) )?(of )?(the )?(mit|expat)\b"),
     ("MitGrant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("MitInclude", r"above copyright notice and this permission notice shall be included"),
     ("MitAsIs", r"the software is provided as is without warranty of any kind"),
@@ -36,11 +42,21 @@ SENTENCES = [
     ("BsdSource", r"redistributions of source code must retain the above copyright notice"),
     ("BsdBinary", r"redistributions in binary form must reproduce the above copyright notice"),
     ("BsdEndorse", r"neither the names? of .* may be used to endorse or promote products"),
+    # The usual notice names the licence first and its version after a semicolon.
+    ("AgplNamed", PUBLISHED.format("affero general")),
+    ("LgplNamed", PUBLISHED.format("(lesser|library) general")),
+    ("GplNamed", PUBLISHED.format("general")),
+    ("Version2", r"^(either )?version 2(\.[01])? of the L"),
+    ("Version3", r"^(either )?version 3(\.0)? of the L"),
+    ("ZlibGrant", r"permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("ZlibReference", UNDER + r"zlib( libpng)? L|" + LABEL + r"zlib\b"),
+    ("BoostGrant", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("BoostReference", r"\bboost software L"),
     ("Agpl3", r"gnu affero general public L[^L]*\b(version|v) ?3|\bagpl[ -]?(version |v)?3"),
     ("Lgpl3", r"gnu lesser general public L[^L]*\b(version|v) ?3|\blgpl[ -]?(version |v)?3"),
     ("Lgpl21", r"gnu (lesser|library) general public L[^L]*\b(version|v) ?2|\blgpl[ -]?(version |v)?2"),
-    ("Gpl3", r"gnu general public L[^L]*\b(version|v) ?3|\bgpl[ -]*(version |v)?3"),
-    ("Gpl2", r"gnu general public L[^L]*\b(version|v) ?2|\bgpl[ -]*(version |v)?2"),
+    ("Gpl3", r"\bversion 3 of the gnu general public L|gnu general public L[^L]*\b(version|v) ?3|\bgpl[ -]*(version |v)?3"),
+    ("Gpl2", r"\bversion 2 of the gnu general public L|gnu general public L[^L]*\b(version|v) ?2|\bgpl[ -]*(version |v)?2"),
     ("Mpl2", r"mozilla public L[^L]*\b(version|v)\.? ?2"),
     ("Epl2", r"eclipse public L[^L]*\b(version|v)\.? ?2"),
     ("CcByNcNd", rf"\bcc[ -]by[ -]nc[ -]nd\b|creative commons attribution{NC}{ND}"),
@@ -67,6 +83,15 @@ RULES = [
     ("BSD-2-Clause", ["BsdGrant", "BsdSource", "BsdBinary"]),
     ("BSD-3-Clause", ["BsdReference3"]),
     ("BSD-2-Clause", ["BsdReference2"]),
+    ("AGPL-3.0", ["AgplNamed", "Version3"]),
+    ("LGPL-3.0", ["LgplNamed", "Version3"]),
+    ("LGPL-2.1", ["LgplNamed", "Version2"]),
+    ("GPL-3.0", ["GplNamed", "Version3"]),
+    ("GPL-2.0", ["GplNamed", "Version2"]),
+    ("Zlib", ["ZlibGrant"]),
+    ("Zlib", ["ZlibReference"]),
+    ("BSL-1.0", ["BoostGrant"]),
+    ("BSL-1.0", ["BoostReference"]),
     ("AGPL-3.0", ["Agpl3"]),
     ("LGPL-3.0", ["Lgpl3"]),
     ("LGPL-2.1", ["Lgpl21"]),
@@ -82,6 +107,9 @@ RULES = [
     ("CC-BY", ["CcBy"]),
     ("CC0-1.0", ["Cc0"]),
     ("public-domain", ["PublicDomain"]),
+    ("unlisted", ["AgplNamed"]),
+    ("unlisted", ["LgplNamed"]),
+    ("unlisted", ["GplNamed"]),
     ("unlisted", ["Unlisted"]),
 ]
 
@@ -90,7 +118,7 @@ TAG = r"(?i)\bspdx-licen[cs]e-identifier:[ \t]*([(\w][\w.+()-]*(?:[ \t]+(?:and|o
 
 # Every known sentence holds one of these once it is in plain form.
 HINTS = ["licen", "permission", "redistribution", "warranty", "endorse", "public domain", "creative commons", "cc0", "cc by", "cc-by", "gpl", "bsd"]
-SENTENCE_END = r"(?<!\b[vV])[.!?;:]+[\"')\]]*(?:\s+|$)|\n\s*\n"
+SENTENCE_END = r"(?:(?<!\b[vV])[.!?;]|(?<!\b(?i:licen[cs]e)):)[.!?;:]*[\"')\]]*(?:\s+|$)|\n\s*\n|\n(?=[ \t]*(?i:licen[cs]e):)"
 
 
 def _plain(text: Column) -> Column:
@@ -104,7 +132,8 @@ def _hinted(plain: Column) -> Column:
 
 def _identify(plain: Column) -> Column:
     """Identifiers of all known sentences that a sentence in plain form holds."""
-    noun = F.array(F.regexp_replace(plain, r"\blicen[cs]es?\b", "L"))
+    stated = F.regexp_replace(F.regexp_replace(plain, INSTEAD, "licensed under"), DENIED, "")
+    noun = F.array(F.regexp_replace(stated, r"\blicen[cs]es?\b", "L"))
     known = lambda x: F.array_compact(F.array(*[F.when(x.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES]))
     other = lambda x: F.when(x.rlike(UNLISTED[1]), F.array(F.lit(UNLISTED[0]))).otherwise(F.array().cast("array<string>"))
     found = F.flatten(F.transform(noun, known))
@@ -127,7 +156,8 @@ def find_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns the id, sentences (identifiers of the known sentences, in order)
     and licences (distinct names, sorted; ``unlisted`` for a sentence or tag
-    whose licence the rules don't name). A sentence can state several. Null and
+whose licence the rules don't name). A sentence can state several; one that
+    denies a licence doesn't state it.. A sentence can state several. Null and
     empty texts and texts without a known sentence or tag have neither.
     """
     text = F.col(text_col)

@@ -6,7 +6,25 @@ MIT = """Permission is hereby granted, free of charge, to any person obtaining a
 BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that:
 # Redistributions of source code must retain the above copyright notice. Redistributions in binary form must
 # reproduce the above copyright notice."""
+GNU = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License
+as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.
+It is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; see the GNU {} Public License for more details."""
 CASES = {
+    GNU.format("General", ";", "2", "General"): ["GPL-2.0"],
+    GNU.format("General", ",", "3", "General"): ["GPL-3.0"],
+    GNU.format("Lesser General", ";", "2.1", "Lesser General"): ["LGPL-2.1"],
+    GNU.format("Lesser General", ";", "3", "Lesser General"): ["LGPL-3.0"],
+    GNU.format("Affero General", ";", "3", "Affero General"): ["AGPL-3.0"],
+    "Use it under the terms of the GNU General Public License as published by the Free Software Foundation.": ["unlisted"],
+    "You may share it under the terms of version 2 of the GNU General Public License.": ["GPL-2.0"],
+    "This project is MIT licensed.": ["MIT"],
+    "Author: Ada\nLicense: MIT": ["MIT"],
+    "LICENSE: Apache-2.0": ["Apache-2.0"],
+    "License: see below": [],
+    "This is not licensed under the GPL v3.": [],
+    "It isn't released under the GPL v3 but under the MIT License": ["MIT"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "This software is provided 'as-is', without any express or implied warranty. Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it.": ["Zlib"],
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC"],
     "A line before.\nThis work is licensed under the GNU General Public License, version 3.\nOne after": ["GPL-3.0"],
     "Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
@@ -21,7 +39,7 @@ CASES = {
     "Licensed under either of Apache License, Version 2.0 or MIT license": ["Apache-2.0", "MIT"],
     "Under the GNU Lesser General Public License, version 3, and the GNU General Public License, version 2": ["GPL-2.0", "LGPL-3.0"],
     "// SPDX-License-Identifier: MIT\nimport os": ["MIT"],
-    "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR CC-BY-NC-4.0) AND Zlib. More": ["CC-BY-NC", "GPL-2.0", "unlisted"],
+    "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR CC-BY-NC-4.0) AND Zlib. More": ["CC-BY-NC", "GPL-2.0", "Zlib"],
     "released into the public\ndomain": ["public-domain"],
     "The pictures are CC_BY 4.0": ["CC-BY"],
     "She has a driving licence and asked for permission.": [],
