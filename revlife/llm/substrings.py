@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlife.llm.words import gather, sliding_min, span_hashes, split_words, text_chunks, word_hashes
+from revlife.operators.joins import join_checked
 
 PHRASE = 4
 # Packed text a task holds before it sends it off.
@@ -193,6 +194,12 @@ def _count(window: int):
     return count
 
 
+def _shared_ids(texts: DataFrame) -> DataFrame:
+    """Ids that belong to more than one text."""
+    digest = F.xxhash64("text")
+    return texts.groupBy("id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low <> high").select("id")
+
+
 def repeated_windows(texts: DataFrame, window: int = 20, buckets: int | None = None) -> DataFrame:
     """Runs of windows that also start earlier, of a table (id, text).
 
@@ -200,13 +207,16 @@ def repeated_windows(texts: DataFrame, window: int = 20, buckets: int | None = N
     ``start`` each equal a window of a smaller id, or of the same id at an
     earlier word. Words are runs of characters other than ASCII white space.
     Null and short texts have no windows; rows without an id are left out, and
-    rows that share an id and text count as one. ``buckets`` is how finely
-    packed strings are dealt out, by default four to a shuffle partition.
+    rows that share an id and text count as one. Different texts that share an
+    id have no place in the order: they neither get runs nor give others any.
+    ``buckets`` is how finely packed strings are dealt out, by default four to
+    a shuffle partition.
     """
     if window < PHRASE:
         raise ValueError(f"a window needs at least {PHRASE} words")
     buckets = buckets or 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.where("id IS NOT NULL AND text IS NOT NULL")
+    texts = join_checked(texts, _shared_ids(texts), "id", "left_anti")
     packed = texts.mapInArrow(_pack(window, buckets, _hot_phrases(texts, window)), PACKED)
     return packed.groupBy("bucket").applyInArrow(_count(window), SPANS)
 
@@ -242,8 +252,9 @@ def remove_repeated_windows(documents: DataFrame, id_col: str = "doc_id", text_c
     Returns one row per document with an id: the id, n_words, n_removed, kept
     (the words left, joined by one space) and kept_sha256 (SHA-256 of kept in
     UTF-8). Earlier means a smaller id, or the same document at an earlier
-    word. Null and empty texts have no words and keep the empty text. Other
-    columns of ``documents`` are not read.
+    word. Null and empty texts have no words and keep the empty text. Rows
+    stored twice give two equal results; different texts that share an id keep
+    all their words. Other columns of ``documents`` are not read.
     """
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     spans = repeated_windows(texts, window).groupBy("id").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))

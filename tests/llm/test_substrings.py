@@ -70,3 +70,11 @@ def test_long_words_of_opposite_letters_differ(spark):
     pattern = "".join("ab"[bin(k).count("1") % 2] for k in range(4096))
     rows = [(k, " ".join([f"w{i}" for i in range(19)] + [last])) for k, last in enumerate([pattern, pattern.translate(str.maketrans("ab", "ba"))])]
     assert [run(spark, rows)[k][1] for k in (0, 1)] == [0, 0]
+
+
+def test_repeated_rows_and_shared_ids(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text), (1, text), (2, "short"), (3, text + " end"), (3, text + " end"), (5, text), (5, "x " + text + " y"), (5, None)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in substrings.remove_repeated_windows(df).collect())
+    assert got == [(1, 30, 0), (1, 30, 0), (2, 1, 0), (3, 31, 30), (3, 31, 30), (5, 0, 0), (5, 30, 0), (5, 32, 0)]
