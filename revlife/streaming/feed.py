@@ -21,9 +21,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revlife.functions import contributor_name, epoch_seconds, is_registered, live_seconds
 from revlife.operators.joins import join_checked, released_joins
+from revlife.operators.sessions import CELL_DDL, SESSION_GAP_S, session_cells, session_starts, sum_sessions
 from revlife.operators.successors import match_successor, order_key
 from revlife.schemas import FEED_SCHEMA
-from revlife.streaming.tables import latest_versions, publish_batch, read_batches_or_empty, write_batch
+from revlife.streaming.tables import (
+    latest_versions,
+    publish_batch,
+    read_batches_or_empty,
+    read_history,
+    write_batch,
+    write_history,
+)
 
 # End of the feed's observation period, 2020-12-01 00:00:00 UTC: revisions
 # still current at the end live until then.
@@ -219,10 +227,7 @@ def feed_lifetimes(revisions: DataFrame, snapshot_s: int = FEED_SNAPSHOT_S) -> D
     )
 
 
-PROCESSED_DDL = (
-    "revision_id BIGINT, page_id BIGINT, contributor STRING, is_registered BOOLEAN, "
-    "start_s BIGINT, batch_id BIGINT"
-)
+PROCESSED_DDL = "revision_id BIGINT, page_id BIGINT, contributor STRING, is_registered BOOLEAN, start_s BIGINT"
 LIFETIME_DDL = (
     "revision_id BIGINT, page_id BIGINT, contributor STRING, is_registered BOOLEAN, "
     "start_s BIGINT, end_s BIGINT, live_seconds BIGINT, batch_id BIGINT"
@@ -245,9 +250,9 @@ def maintain_lifetimes(
     ones from a window that includes the new revisions. New lifetimes are
     upserted by revision id, and the differences (new minus old) are
     appended per contributor, so scores are a sum of differences. Late rows
-    touch only the recent tail of a page, never its whole history.
+    touch only the recent tail of a page, never its whole history, and only
+    the history buckets of the pages in the micro-batch are read.
     """
-    spark = revisions.sparkSession
     processed_path = f"{out.rstrip('/')}_processed"
     deltas_path = f"{out.rstrip('/')}_deltas"
 
@@ -257,10 +262,7 @@ def maintain_lifetimes(
     def commit(batch: DataFrame, batch_id: int) -> None:
         new = _feed_scoring_rows(batch).cache()
         firsts = new.groupBy("page_id").agg(F.min(order_key()).alias("_k_min"))
-        before = read_batches_or_empty(spark, processed_path, PROCESSED_DDL).where(
-            F.col("batch_id") < batch_id
-        ).drop("batch_id")
-        touched = join_checked(before, firsts, "page_id").withColumn("_k", order_key())
+        touched = read_history(firsts, batch_id, processed_path, PROCESSED_DDL, "page_id").withColumn("_k", order_key())
         preds = (
             touched.where(F.col("_k") < F.col("_k_min"))
             .groupBy("page_id")
@@ -285,7 +287,7 @@ def maintain_lifetimes(
             F.sum(F.when(F.col("live_seconds").isNotNull(), F.col("_sign")).otherwise(0)).cast("long").alias("d_count"),
         )
         write_batch(deltas, batch_id, deltas_path)
-        write_batch(new, batch_id, processed_path)
+        write_history(new, batch_id, processed_path, "page_id")
         tail.unpersist()
         new.unpersist()
 
@@ -349,6 +351,56 @@ def read_edit_scores(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(EDIT_SCORE_DDL).parquet(out).drop("batch_id")
 
 
+SESSION_DDL = (
+    "contributor STRING, session_start TIMESTAMP, session_end TIMESTAMP, n_edits BIGINT, n_pages BIGINT, batch_id BIGINT"
+)
+
+
+def maintain_edit_sessions(
+    revisions: DataFrame,
+    out: str,
+    checkpoint: str,
+    gap_s: int = SESSION_GAP_S,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep every contributor's editing sessions current as revisions stream in.
+
+    A micro-batch reads the added-up history of its contributors only. It
+    writes the sessions that it extends, joins or opens, and for each session
+    start that is one no longer a row without counts, which withdraws it.
+    """
+    cells_path = f"{out.rstrip('/')}_cells"
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        edits = batch.select(contributor_name("username", "ip").alias("contributor"), "page_id", "ts")
+        new = session_cells(edits, gap_s).persist()
+        old = read_history(new.select("contributor").distinct(), batch_id, cells_path, CELL_DDL, "contributor").persist()
+        cells = old.unionByName(new)
+        starts = session_starts(cells, gap_s).persist()
+        touched = starts.join(new, ["contributor", "cell"], "left_semi").select("contributor", "start_us").distinct()
+        current = sum_sessions(cells, starts.join(touched, ["contributor", "start_us"], "left_semi"))
+        gone = (
+            session_starts(old, gap_s)
+            .withColumnRenamed("start_us", "old_us")
+            .join(starts, ["contributor", "cell"])
+            .where("old_us <> start_us")
+            .select("contributor", F.timestamp_micros("old_us").alias("session_start"))
+            .distinct()
+        )
+        write_batch(current.unionByName(gone, allowMissingColumns=True), batch_id, out)
+        write_history(new, batch_id, cells_path, "contributor")
+        for held in (starts, old, new):
+            held.unpersist()
+
+    return _start(revisions, checkpoint, commit, "append", available_now)
+
+
+def read_edit_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """Sessions as they stand after the last micro-batch."""
+    written = spark.read.schema(SESSION_DDL).parquet(out)
+    return latest_versions(written, ["contributor", "session_start"]).where(F.col("n_edits").isNotNull())
+
+
 SEEN_DDL = "revision_id BIGINT, batch_id BIGINT"
 QUARANTINE_DDL = "revision_id BIGINT, arrived_at TIMESTAMP, reason STRING, batch_id BIGINT"
 

@@ -6,6 +6,9 @@ replaces exactly what it wrote before: nothing is lost or doubled.
 
 Keyed tables are kept as versioned rows: every batch appends the new value
 of each key it touched, and readers take each key's latest batch.
+
+Histories are kept in bucket folders by key: a batch that needs the past of a
+few keys opens only the buckets that these keys fall into.
 """
 
 from __future__ import annotations
@@ -13,9 +16,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlife.operators.joins import join_checked
+
+# Bucket folders of a history. A running job must keep its number.
+HISTORY_BUCKETS = 64
+
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch's rows as partition ``batch_id``, replacing a replay."""
@@ -62,3 +70,38 @@ def read_batches_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def write_history(df: DataFrame, batch_id: int, path: str, key: str, buckets: int = HISTORY_BUCKETS) -> None:
+    """Append one micro-batch's rows to a history, replacing a replay.
+
+    Rows of a bucket are gathered into few files; a bucket with very many rows
+    is split over several tasks.
+    """
+    (
+        df.withColumn("bucket", _bucket_of(key, buckets))
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .hint("rebalance", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket", "batch_id")
+        .parquet(path)
+    )
+
+
+def read_history(
+    keys: DataFrame, batch_id: int, path: str, schema: str, key: str, buckets: int = HISTORY_BUCKETS
+) -> DataFrame:
+    """Rows that batches before ``batch_id`` wrote for the given keys, each with the columns of ``keys``.
+
+    ``keys`` has one row per key. ``schema`` names the columns of the history.
+    Buckets without any of the keys are never opened.
+    """
+    touched = [r.bucket for r in keys.select(_bucket_of(key, buckets).alias("bucket")).distinct().collect()]  # at most all buckets
+    rows = read_batches_or_empty(keys.sparkSession, path, f"{schema}, bucket INT, batch_id BIGINT")
+    rows = rows.where(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
+    return join_checked(rows.drop("bucket", "batch_id"), keys, key)

@@ -14,6 +14,7 @@ from revlife.operators.scores import contributor_scores
 from revlife.schemas import FEED_SCHEMA
 from revlife.streaming import feed as feeds
 from revlife.streaming import dumps as dump_streams
+from revlife.streaming.tables import read_history, write_history
 from tests.fixtures import GOLDEN_DUMP, write_text
 
 T0 = dt.datetime(2020, 9, 1, 12, 0, 0)
@@ -202,3 +203,40 @@ def test_old_feed_files_land(spark, workdir):
         os.utime(os.path.join(source, name), (time.time() - 10 * 86400,) * 2)
     feeds.land_feed(feeds.read_feed_stream(spark, source), target, ckpt).awaitTermination()
     assert feeds.read_landed(spark, target).count() == 7
+
+
+def test_sessions_grow_and_join_with_late_rows(spark, workdir):
+    """Made-up edits: the second batch joins two sessions, extends one backwards and leaves one alone."""
+    row = lambda i, page, at, name: (i, page, 0, "P", None, _t(at), name, None, _t(at))
+    first = [row(1, 1, 0, "Ann"), row(2, 2, 100, "Ann"), row(3, 1, 500, "Ann"), row(4, 1, 60, "Bo"), row(5, 1, 9, "Cy")]
+    late = [row(6, 2, 50, "Ann"), row(7, None, 30, "Bo"), row(8, 3, 560, "Ann"), (9, 1, 0, "P", None, None, "Ann", None, _t(1)), row(10, 1, 5, None)]
+    target, out, ckpt = (os.path.join(workdir, n) for n in ("landed", "sessions", "ckpt"))
+    for rows in (first, late):
+        _write_slices(spark, target, [rows])
+        feeds.maintain_edit_sessions(feeds.landed_stream(spark, target), out, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in feeds.read_edit_sessions(spark, out).collect())
+    assert got == [
+        ("Ann", _t(0), _t(100), 3, 2), ("Ann", _t(500), _t(560), 2, 2), ("Bo", _t(30), _t(60), 2, 1), ("Cy", _t(9), _t(9), 1, 1),
+    ]
+
+
+def test_history_opens_only_buckets_of_the_keys(spark, workdir):
+    """Files of all other buckets are damaged on purpose: opening one would fail."""
+    path = os.path.join(workdir, "history")
+    for batch_id in (0, 1):
+        write_history(spark.range(100).selectExpr("id AS page_id", f"{batch_id} AS n"), batch_id, path, "page_id")
+    few = spark.createDataFrame([(7,), (8,)], "page_id bigint")
+    stored = spark.read.parquet(path).join(few, "page_id")
+    own = {f"bucket={r.bucket}" for r in stored.select("bucket").distinct().collect()}
+    damaged = 0
+    for place, _, names in os.walk(path):
+        if "bucket=" in place and not own & set(place.split(os.sep)):
+            for name in names:
+                if name.endswith(".parquet"):
+                    write_text(os.path.join(place, name), "damaged")
+                    os.unlink(os.path.join(place, f".{name}.crc"))
+                    damaged += 1
+    assert damaged > 50
+    past = read_history(few, 2, path, "page_id BIGINT, n INT", "page_id")
+    assert sorted(tuple(r) for r in past.collect()) == [(7, 0), (7, 1), (8, 0), (8, 1)]
+    assert read_history(few, 1, path, "page_id BIGINT, n INT", "page_id").count() == 2
