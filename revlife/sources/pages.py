@@ -35,6 +35,15 @@ def read_pages(
     return union_pages(frames)
 
 
+def find_pages(spark: SparkSession, roots: str | Sequence[str], ids: Sequence[int], with_text: bool = False) -> DataFrame:
+    """Stored rows of a few pages.
+
+    The ids reach the Parquet scan, which skips row groups whose Bloom filter
+    rules them out; :func:`write_pages` stores these filters.
+    """
+    return read_pages(spark, roots, with_text).where(F.col("id").isin(list(ids)))
+
+
 def union_pages(frames: Sequence[DataFrame]) -> DataFrame:
     """Concatenate page frames by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -61,12 +70,17 @@ def write_pages(
 
     Rows are clustered by page id, so every copy of a page lands in the same
     file and files hold contiguous pages. ``partition_by`` adds one directory
-    per key value; per-page directories suit small inputs only.
+    per key value; per-page directories suit small inputs only. Row groups get
+    a Bloom filter of their page ids, so that :func:`find_pages` can skip them.
     """
     out = pages
     if cluster_by:
         out = out.repartition(cluster_by).sortWithinPartitions(cluster_by)
-    writer = out.write.mode(mode)
+    writer = (
+        out.write.mode(mode)
+        .option("parquet.bloom.filter.enabled#id", "true")
+        .option("parquet.bloom.filter.adaptive.enabled", "true")  # sized by the ids that a row group holds
+    )
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
         writer = writer.partitionBy(*cols)
