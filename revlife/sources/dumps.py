@@ -375,11 +375,14 @@ def _page_revisions(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
         PAGE_HEADER_DDL,
         XML_OPTIONS,
     )
-    return split_pages(spark, paths).select(
+    # The header is parsed before the page is taken apart: once a page, and no
+    # revision carries the whole page along.
+    pages = split_pages(spark, paths).select(
         "source_file",
         header["id"].alias("page_id"),
-        F.explode(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))).alias("_frag"),
+        F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))).alias("_frags"),
     )
+    return pages.select("source_file", "page_id", F.explode("_frags").alias("_frag"))
 
 
 def dump_bad_timestamps(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
