@@ -26,9 +26,13 @@ HISTORY_BUCKETS = 64
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows as partition ``batch_id``, replacing a replay."""
+    """Write one micro-batch's rows as partition ``batch_id``, replacing a replay.
+
+    The number of files follows the size of the rows, not the number of tasks.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")

@@ -240,3 +240,13 @@ def test_history_opens_only_buckets_of_the_keys(spark, workdir):
     past = read_history(few, 2, path, "page_id BIGINT, n INT", "page_id")
     assert sorted(tuple(r) for r in past.collect()) == [(7, 0), (7, 1), (8, 0), (8, 1)]
     assert read_history(few, 1, path, "page_id BIGINT, n INT", "page_id").count() == 2
+
+
+def test_micro_batches_write_as_many_files_as_their_rows_need(spark, workdir):
+    source, target, out = (os.path.join(workdir, n) for n in ("src", "landed", "latest"))
+    _write_slices(spark, source, SLICES)
+    feeds.land_feed(feeds.read_feed_stream(spark, source), target, os.path.join(workdir, "c1")).awaitTermination()
+    feeds.maintain_page_latest(feeds.landed_stream(spark, target), out, os.path.join(workdir, "c2")).awaitTermination()
+    for path, batches in ((target, 3), (out, 1)):
+        written = [name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+        assert len(written) == batches
