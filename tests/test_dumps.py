@@ -207,3 +207,12 @@ def test_damaged_texts(spark, workdir):
         file.write(f"<mediawiki><page><title>T</title><ns>0</ns><id>5</id>{''.join(revisions)}</page><page><id>6</id>{revision(9, 'cut', good)}")
     found = dumps.dump_damaged_texts(spark, workdir).orderBy("revision_id").collect()
     assert [tuple(r) for r in found] == [("dump.xml", 5, 3, 12, 9), ("dump.xml", 5, 4, None, 1)]
+
+
+def test_revisions_do_not_carry_their_whole_page(spark, workdir):
+    path = os.path.join(workdir, "one.xml")
+    write_text(path, GOLDEN_DUMP)
+    for find in (dumps.dump_bad_timestamps, dumps.dump_damaged_texts):
+        plan = find(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+        above, taken_apart, _ = plan.partition("Generate explode")
+        assert taken_apart and "page_xml" not in above
