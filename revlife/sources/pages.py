@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from revlife.schemas import page_schema
 
+# Stored bytes of pages for which a set of datasets has a folder, as Spark estimates them.
+FOLDER_BYTES = 64_000_000
+
 
 def read_pages(
     spark: SparkSession,
@@ -23,15 +26,16 @@ def read_pages(
     Without text the revision struct omits its ``text`` field, so the Parquet
     scan never reads the largest column. Every root is read and duplicates
     are kept: overlapping datasets count twice, as stored. Each root is its
-    own scan, so roots laid out in partition directories (by page id) are
-    discovered separately and unioned by name.
+    own scan, so roots laid out in partition directories are discovered
+    separately and unioned by name; columns that only name directories are
+    left out.
     """
     if isinstance(roots, str):
         roots = [roots]
     schema = page_schema(with_text)
     for field in extra_fields:
         schema = schema.add(field)
-    frames = [spark.read.schema(schema).parquet(root) for root in roots]
+    frames = [spark.read.schema(schema).parquet(root).select(*schema.names) for root in roots]
     return union_pages(frames)
 
 
@@ -64,7 +68,7 @@ def write_pages(
     path: str,
     partition_by: str | Sequence[str] | None = None,
     mode: str = "error",
-    cluster_by: str | None = "id",
+    cluster_by: str | Sequence[str] | None = "id",
 ) -> None:
     """Write nested page rows as Parquet, failing if the target exists.
 
@@ -75,7 +79,8 @@ def write_pages(
     """
     out = pages
     if cluster_by:
-        out = out.repartition(cluster_by).sortWithinPartitions(cluster_by)
+        keys = [cluster_by] if isinstance(cluster_by, str) else list(cluster_by)
+        out = out.repartition(*keys).sortWithinPartitions(*keys)
     writer = (
         out.write.mode(mode)
         .option("parquet.bloom.filter.enabled#id", "true")
@@ -87,20 +92,18 @@ def write_pages(
     writer.parquet(path)
 
 
-def write_datasets_by_key(
-    df: DataFrame, base: str, key: str, partition_by: str | None = None, mode: str = "error"
-) -> list[str]:
-    """Write each distinct ``key`` value's rows as a dataset of its own.
+def write_datasets_by_key(df: DataFrame, base: str, key: str, mode: str = "error", folder_bytes: int = FOLDER_BYTES) -> list[str]:
+    """Write the pages of each distinct ``key`` value as a dataset of its own, partitioned by page id.
 
-    One write job per key, each with pushed-down filtering of the source; the
-    number of distinct keys must be small (dataset roots, not pages). Returns
-    the written roots.
+    Page ids are dealt over folders whose number follows the size of ``df``;
+    a folder for every page would cost a file each. One job writes all
+    datasets. The number of distinct keys must be small (dataset roots, not
+    pages). Returns the written roots; rows without a key belong to none.
     """
-    values = [r[0] for r in df.select(key).distinct().orderBy(key).collect()]
-    roots = []
-    for i, value in enumerate(values):
-        root = f"{base.rstrip('/')}/dataset-{i:04d}"
-        part = df.where(F.col(key) == F.lit(value)).drop(key)
-        write_pages(part, root, partition_by=partition_by, mode=mode)
-        roots.append(root)
-    return roots
+    values = [r[0] for r in df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).collect()]
+    places = df.sparkSession.createDataFrame(list(enumerate(values)), f"dataset int, `{key}` {df.schema[key].dataType.simpleString()}")
+    folders = 1 + df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() // folder_bytes
+    placed = df.join(F.broadcast(places), key).drop(key).withColumn("id_folder", F.pmod(F.hash("id"), F.lit(folders)))
+    layout = ["dataset", "id_folder"]
+    write_pages(placed, base, partition_by=layout, mode=mode, cluster_by=layout)
+    return [f"{base.rstrip('/')}/dataset={i}" for i in range(len(values))]
