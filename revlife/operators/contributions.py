@@ -140,6 +140,11 @@ def reputations(pages: DataFrame, within: int = 15, error: float = 1e-10) -> Dat
     return found.join(names, "name").select(F.expr("CASE WHEN name <> '' THEN substring(name, 2) END").alias("contributor"), "n_judged", "reputation")
 
 
+def _words(edits: DataFrame) -> DataFrame:
+    """The distinct words of each edit's text, in place of the text."""
+    return edits.withColumn("word", F.explode(F.array_distinct(F.split("text", "[ \t\n\r]+")))).drop("text").where("word <> ''")
+
+
 def text_survival(pages: DataFrame) -> DataFrame:
     """Share of the words each contributor brought into articles that the latest text holds.
 
@@ -148,17 +153,31 @@ def text_survival(pages: DataFrame) -> DataFrame:
     and restoring it moves no credit. A word survives if a copy of the page's
     latest revision holds it. Revisions without id, time or text are left out.
 
-    One aggregation by page and word finds both the first and the last
-    revision with the word, so a long history is spread over its words.
+    One aggregation by page and word finds the first and the last time that
+    the page held the word, so a long history is spread over its words. Only
+    edits of one page at the same time are read again, to tell them apart.
     """
     edits = _edits_with_text(pages).where(f"at <> {_LONG_MIN} AND revision_id <> {_LONG_MIN} AND text IS NOT NULL")
     edits = edits.select("page_id", "at", "revision_id", contributor_name("username", "ip").alias("contributor"), "text")
-    latest = edits.groupBy("page_id").agg(F.max(F.struct("at", "revision_id")).alias("latest"))
-    words = edits.withColumn("word", F.explode(F.array_distinct(F.split("text", "[ \t\n\r]+")))).where("word <> ''")
-    spans = words.groupBy("page_id", "word").agg(
-        F.min(F.struct("at", "revision_id", "contributor")).alias("first"), F.max(F.struct("at", "revision_id")).alias("last")
+    spans = _words(edits).groupBy("page_id", "word").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    authors = materialize(edits.drop("text").distinct(), "edit-authors")
+    latest = authors.groupBy("page_id").agg(F.max(F.struct("at", "revision_id")).alias("latest"))
+    moments = authors.groupBy("page_id", F.col("at").alias("first_at")).agg(F.count("*").alias("n"), F.min("contributor").alias("contributor"))
+    tied = moments.where("n > 1").select("page_id", F.col("first_at").alias("at"))
+    told = _words(join_checked(edits, tied, ["page_id", "at"], "left_semi")).groupBy("page_id", "at", "word").agg(
+        F.min(F.struct("revision_id", "contributor")).alias("earliest"), F.max("revision_id").alias("last_id")
+    )
+    told = materialize(told, "words-of-ties")
+    firsts = told.select("page_id", F.col("at").alias("first_at"), "word", "earliest")
+    lasts = told.select("page_id", F.col("at").alias("last_at"), "word", "last_id")
+    found = spans.join(moments.drop("n"), ["page_id", "first_at"]).join(latest, "page_id")
+    found = join_checked(join_checked(found, firsts, ["page_id", "first_at", "word"], "left"), lasts, ["page_id", "last_at", "word"], "left")
+    last_id = F.coalesce("last_id", F.col("latest")["revision_id"])
+    survives = (F.col("last_at") == F.col("latest")["at"]) & (last_id == F.col("latest")["revision_id"])
+    credited = found.select(
+        F.when(F.col("earliest").isNotNull(), F.col("earliest")["contributor"]).otherwise(F.col("contributor")).alias("contributor"),
+        survives.cast("long").alias("survives"),
     )
-    credited = spans.join(latest, "page_id").select(F.col("first")["contributor"].alias("contributor"), (F.col("last") == F.col("latest")).cast("long").alias("survives"))
     return credited.groupBy("contributor").agg(F.count("*").alias("n_words"), F.sum("survives").alias("n_surviving")).withColumn(
         "survival_rate", F.col("n_surviving") / F.col("n_words")
     )

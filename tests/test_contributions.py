@@ -95,6 +95,18 @@ def test_blanking_and_restoring_moves_no_credit(spark):
     assert got == [("Ada", 2, 1, 0.5), ("Bo", 1, 0, 0.0), ("Cy", 1, 1, 1.0)]
 
 
+def test_words_of_edits_at_the_same_time(spark):
+    page = _page(1, [(0, "Ada", "red"), (5, "Bo", "red blue"), (5, None, "blue green"), (5, "Cy", "green pink")])
+    got = {r[0]: tuple(r[1:3]) for r in contributions.text_survival(_pages(spark, page, page)).collect()}
+    # The last of the three by id is the latest text.
+    assert got == {"Ada": (1, 0), "Bo": (1, 0), None: (1, 1), "Cy": (1, 1)}
+
+
+def test_words_are_added_up_without_sorting_them(spark):
+    plan = contributions.text_survival(_pages(spark, _page(1, [(0, "Ada", "red")])))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "word#" in line]
+
+
 def test_prediction_beats_the_constant_rate(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     paces = prediction.edit_paces(warehouse.stored_pages(spark, folder))
