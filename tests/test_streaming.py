@@ -64,6 +64,19 @@ def test_landing_keeps_each_revision_once_across_restarts(spark, workdir):
     assert landed[4].arrived_at == _t(301)
 
 
+def test_state_has_a_partition_for_each_core(spark, workdir):
+    source, ckpt = os.path.join(workdir, "src"), os.path.join(workdir, "ckpt")
+    _write_slices(spark, source, SLICES[:1])
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        feeds.land_feed(feeds.read_feed_stream(spark, source), os.path.join(workdir, "landed"), ckpt).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    state = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert len(state) == spark.sparkContext.defaultParallelism < 40
+
+
 def test_downstream_jobs_follow_late_rows(spark, workdir):
     source, target = os.path.join(workdir, "src"), os.path.join(workdir, "landed")
     _write_slices(spark, source, SLICES)
