@@ -13,7 +13,7 @@ follows each other kind, how much the text repeats itself, and its length.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlife.llm.words import split_words, text_chunks, word_hashes
+from revlife.session import materialize
 
 # Kinds of bytes in UTF-8: the characters that make up each kind.
 KINDS = ["\n", "\t\r\x0b\x0c ", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", ".", ",;:", "!?", "'\"-", "()[]{}<>", "|/\\", "#$%&*+=@^_`~"]
 CONTROL, CONTINUED_LOW, CONTINUED_HIGH, LEAD = 12, 13, 14, 15
-TRAIN_ROWS = 20_000
+# Documents that learn together in one task, and the pairs drawn from them.
+BLOCK_ROWS = 20_000
 PAIRS = 400_000
+# The cut is off by at most one in this many of all documents.
+CUT_ACCURACY = 100_000
 
 
 def _kinds() -> np.ndarray:
@@ -64,13 +68,11 @@ class QualityModel:
         return (rows - self.centre) @ self.weights
 
 
-def fit(rows: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed: int = 5) -> QualityModel:
-    """Learn from features and labels; without both labels every text is worth the same."""
+def fit(rows: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and weights of the features, learned from rows that have both labels."""
     centre, scale = rows.mean(0), rows.std(0) + 0.05
     rng = np.random.default_rng(seed)
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return QualityModel(centre, np.zeros(rows.shape[1]), 0.0 if len(better) else 1e-9)
     scaled = ((rows - centre) / scale).astype(np.float32)
     weights, slope, size = np.zeros(rows.shape[1]), np.zeros(rows.shape[1]), 2_000
     for step in range(pairs // size):
@@ -78,26 +80,58 @@ def fit(rows: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed: int = 5) -
         chance = 1 / (1 + np.exp(np.clip(apart @ weights, -30, 30)))
         slope = 0.9 * slope + 0.1 * (apart.T @ chance / size - 1e-4 * weights)
         weights += 2.0 / (1 + step / 50) * slope
-    model = QualityModel(centre, weights / scale, 0.0)
-    return QualityModel(centre, model.weights, float(np.quantile(model.worth(rows), len(worse) / len(rows))))
+    return centre, weights / scale
 
 
-def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_rows: int = TRAIN_ROWS) -> QualityModel:
-    """Learn from about ``max_rows`` labelled documents drawn at random; label 1 is good, 0 poor, null is left out."""
+def _unpack(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), np.float32).reshape(len(packed), -1)
+
+
+def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", block_rows: int = BLOCK_ROWS) -> QualityModel:
+    """Learn from every labelled document; label 1 is good, 0 poor, null is left out.
+
+    Documents are dealt at random over blocks of about ``block_rows``. Each
+    block learns weights from pairs of its own documents, and the model has
+    their mean, in which a block counts by its documents of the rarer label.
+    The worth that separates poor from good is found among all documents.
+    Without both labels every text is worth the same.
+    """
     labels = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good"))
-    share = min(1.0, max_rows / max(1, labels.count()))
-    sample = F.broadcast(labels.sample(share, seed=11) if share < 1 else labels)  # at most about max_rows rows
-    sample = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id").select("text", "good")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in text_chunks(batch, "text"):
                 packed = [x.tobytes() for x in features(texts)]
-                yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column("good").slice(row, len(texts))], ["features", "good"])
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(texts)), pa.array(packed, pa.binary())], ["id", "features"])
+
+    kind = documents.schema[id_col].dataType.simpleString()
+    described = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL").mapInArrow(describe, f"id {kind}, features binary")
+    labelled = materialize(described.join(labels, "id"), "quality-features")
+    n, n_good = labelled.agg(F.count("*"), F.count_if("good")).first()
+    if n_good in (0, n):
+        size = features([b""]).shape[1]
+        return QualityModel(np.zeros(size), np.zeros(size), 0.0 if n_good or not n else 1e-9)
+
+    def learn(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("features", "ascending"), ("good", "ascending")])  # the same model whatever order the rows come in
+        good = block.column("good").to_numpy().astype(bool)
+        rarer = int(min(good.sum(), (~good).sum()))
+        found = [x.tolist() for x in fit(_unpack(block.column("features")), good)] if rarer else [[], []]
+        return pa.table({"rarer": [rarer], "centre": [found[0]], "weights": [found[1]]}, pa.schema({"rarer": pa.int64(), "centre": pa.list_(pa.float64()), "weights": pa.list_(pa.float64())}))
+
+    block = F.pmod(F.xxhash64("id", "features"), F.lit(1 + n // block_rows))
+    learned = labelled.select(block.alias("block"), "features", "good").groupBy("block").applyInArrow(learn, "rarer bigint, centre array<double>, weights array<double>")
+    learned = sorted(tuple(x) for x in learned.where("rarer > 0").collect())  # one row a block
+    shares = [x[0] for x in learned]
+    model = QualityModel(*(np.average([x[k] for x in learned], axis=0, weights=shares) for k in (1, 2)), 0.0)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(model.worth(_unpack(batch.column("features"))))], ["worth"])
 
-    found = sample.mapInArrow(run, "features binary, good boolean").orderBy(F.xxhash64("features")).toPandas()
-    rows = np.frombuffer(b"".join(found.features), np.float32).reshape(len(found), -1) if len(found) else features([b""])
-    return fit(rows, found.good.to_numpy(bool) if len(found) else np.ones(1, bool))
+    worths = labelled.select("features").mapInArrow(judge, "worth double")
+    return replace(model, cut=worths.agg(F.percentile_approx("worth", F.lit((n - n_good) / n), F.lit(CUT_ACCURACY))).first()[0])
 
 
 def score(documents: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.3) -> DataFrame:

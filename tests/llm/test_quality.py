@@ -31,3 +31,14 @@ def test_without_labels_or_rows(spark):
         model = quality.train(documents, some)
         assert [r.predicted for r in quality.score(documents, model).collect()] == [1]
         assert quality.score(documents.limit(0), model).collect() == []
+
+
+def test_every_label_counts(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("aeB1., !-", k=rng.randrange(30, 60))) for _ in range(24_000)]
+    labels = [int(rng.random() < 0.7) for _ in texts]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    model = quality.train(documents, spark.createDataFrame(list(enumerate(labels)), "doc_id int, quality int"))
+    # As many of the labelled texts are found poor as are marked poor.
+    poor = quality.score(documents, model).where("predicted = 0").count()
+    assert abs(poor - labels.count(0)) <= 3
