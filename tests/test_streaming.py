@@ -263,3 +263,22 @@ def test_micro_batches_write_as_many_files_as_their_rows_need(spark, workdir):
     for path, batches in ((target, 3), (out, 1)):
         written = [name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
         assert len(written) == batches
+
+
+def test_cached_frames_of_a_micro_batch_are_sized_by_their_rows(spark, workdir):
+    spark.range(100).withColumnRenamed("id", "revision_id").write.parquet(f"{workdir}/in")
+    source = spark.readStream.schema("revision_id BIGINT").parquet(f"{workdir}/in")
+    partitions, usual = [], spark.conf.get(feeds.SHUFFLE_PARTITIONS)
+
+    def commit(batch, batch_id):
+        counted = batch.groupBy("revision_id").count().cache()
+        assert counted.count() == 100
+        partitions.append(counted.rdd.getNumPartitions())
+        counted.unpersist()
+
+    spark.conf.set(feeds.SHUFFLE_PARTITIONS, "40")
+    try:
+        feeds._start(source, f"{workdir}/checkpoint", commit, "append", True).awaitTermination()
+    finally:
+        spark.conf.set(feeds.SHUFFLE_PARTITIONS, usual)
+    assert partitions and max(partitions) < 40
