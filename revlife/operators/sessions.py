@@ -9,7 +9,7 @@ all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Longest pause within a session, in seconds.
@@ -61,6 +61,35 @@ def sum_sessions(cells: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def session_changes(old: DataFrame, new: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """What cells ``new`` change in the sessions of cells ``old``.
+
+    One row per session that holds a new cell, and a row without counts for
+    each start of an old session that no longer starts one.
+    """
+    order = Window.partitionBy("contributor").orderBy("cell")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def opens(first: str, last: str) -> Column:
+        pause = F.col(first) - F.last(last, ignorenulls=True).over(earlier)
+        return F.when(pause.isNull() | (pause > gap_s * 1_000_000), F.col(first))
+
+    cells = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    spans = cells.groupBy("contributor", "cell").agg(
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
+        F.min(F.when(~F.col("is_new"), F.col("first_us"))).alias("old_first_us"),
+        F.max(F.when(~F.col("is_new"), F.col("last_us"))).alias("old_last_us"),
+        F.max("is_new").alias("is_new"),
+    )
+    opened = spans.withColumn("opens_us", opens("first_us", "last_us")).withColumn("old_us", opens("old_first_us", "old_last_us"))
+    starts = opened.withColumn("start_us", F.last("opens_us", ignorenulls=True).over(order))
+    touched = starts.withColumn("touched", F.max("is_new").over(Window.partitionBy("contributor", "start_us"))).where("touched")
+    gone = opened.where("old_us IS NOT NULL AND NOT old_us <=> opens_us").select("contributor", F.timestamp_micros("old_us").alias("session_start"))
+    current = sum_sessions(cells.drop("is_new"), touched.select("contributor", "cell", "start_us"))
+    return current.unionByName(gone, allowMissingColumns=True)
+
+
 def edit_sessions(edits: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Sessions of edits (contributor, page_id, ts).
 

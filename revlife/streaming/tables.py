@@ -45,11 +45,14 @@ def publish_batch(df: DataFrame, batch_id: int, path: str, schema: str) -> None:
 
     A stream tells files apart by name, so rewriting a published batch under
     new names would deliver its rows again. The partition appears whole when
-    its write commits; a replay that finds it leaves it as it is.
+    its write commits; a replay that finds it leaves it as it is, but still
+    computes the rows, because that also updates the state behind them.
     """
     written = read_batches_or_empty(df.sparkSession, path, schema)
     if written.where(F.col("batch_id") == batch_id).isEmpty():
         write_batch(df, batch_id, path)
+    else:
+        df.write.format("noop").mode("overwrite").save()
 
 
 def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from revlife.operators.scores import contributor_scores
+from revlife.operators.sessions import session_cells, session_changes
 from revlife.schemas import FEED_SCHEMA
 from revlife.streaming import feed as feeds
 from revlife.streaming import dumps as dump_streams
@@ -77,6 +78,16 @@ def test_state_has_a_partition_for_each_core(spark, workdir):
     assert len(state) == spark.sparkContext.defaultParallelism < 40
 
 
+def test_landing_keeps_its_state_on_disk_and_writes_revisions_once(spark, workdir):
+    source, target, ckpt = (os.path.join(workdir, n) for n in ("src", "landed", "ckpt"))
+    _write_slices(spark, source, SLICES)
+    feeds.land_feed(feeds.read_feed_stream(spark, source), target, ckpt).awaitTermination()
+    state = os.listdir(os.path.join(ckpt, "state", "0", "0"))
+    assert any(name.endswith(".zip") for name in state) and not any(name.endswith(".delta") for name in state)
+    copies = [name for name in os.listdir(workdir) if name.startswith("landed")]
+    assert sorted(copies) == ["landed", "landed_progress"]
+
+
 def test_downstream_jobs_follow_late_rows(spark, workdir):
     source, target = os.path.join(workdir, "src"), os.path.join(workdir, "landed")
     _write_slices(spark, source, SLICES)
@@ -233,6 +244,14 @@ def test_sessions_grow_and_join_with_late_rows(spark, workdir):
     ]
 
 
+def test_session_changes_name_only_what_new_edits_touch(spark):
+    """Made-up edits: one joins two of Ann's sessions, her third and Bo's stay as they are."""
+    edits = lambda rows: session_cells(spark.createDataFrame(rows, "contributor STRING, page_id BIGINT, ts TIMESTAMP"))
+    old = edits([("Ann", 1, _t(0)), ("Ann", 2, _t(100)), ("Ann", 1, _t(500)), ("Bo", 1, _t(60))])
+    changes = session_changes(old, edits([("Ann", 2, _t(50))]))
+    assert sorted(tuple(r) for r in changes.collect()) == [("Ann", _t(0), _t(100), 3, 2), ("Ann", _t(100), None, None, None)]
+
+
 def test_history_opens_only_buckets_of_the_keys(spark, workdir):
     """Files of all other buckets are damaged on purpose: opening one would fail."""
     path = os.path.join(workdir, "history")
